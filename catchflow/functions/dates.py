@@ -8,67 +8,73 @@ Accepted forms, after trimming:
 * Day-first ``d.M.yyyy`` with one- or two-digit day and month.
 
 Everything else -- impossible dates, bare years, ``20240115``, words --
-gives null. The fields are cut from the validated text by position, so one
-regular expression runs per form, and the result never depends on the
-session time zone.
+gives null. The result never depends on the session time zone: the parser
+builds the UTC wall-clock time as ``timestamp_ntz`` (from which year and
+month are read) and the instant from it with an explicit ``UTC`` zone.
+
+:func:`with_utc_wall_time` works in three projections -- trimmed text,
+then the date and time fields cut from it by position, then the timestamp
+-- so each step runs once per row and Catalyst keeps the expression trees
+small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.functions.stages import filter_derived
 from catchflow.functions.text import col_of, ustrip
 
 ISO_RE = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 DAY_FIRST_RE = r"^\d{1,2}\.\d{1,2}\.\d{4}\z"
 _ZONE_RE = r"([+-])(\d{2}):(\d{2})\z"
+_PARTS = ("iso", "dmy", "y", "mo", "d", "h", "mi", "sec", "us", "off", "zone_ok")
 
 
 def _int(c: Column) -> Column:
     return c.try_cast("int")
 
 
-def _iso_parts(s: Column) -> tuple[Column, ...]:
-    """(local wall time as timestamp_ntz, offset east of UTC in minutes)."""
-    year, month, day = _int(F.substring(s, 1, 4)), _int(F.substring(s, 6, 2)), _int(F.substring(s, 9, 2))
+def _fields(s: Column) -> dict[str, Column]:
+    """Date and time fields of trimmed text ``s`` (a column reference)."""
+    iso = s.rlike(ISO_RE)
+    dmy = s.rlike(DAY_FIRST_RE)
     has_time = F.length(s) > 10
-    hour = F.when(has_time, _int(F.substring(s, 12, 2))).otherwise(F.lit(0))
-    minute = F.when(has_time, _int(F.substring(s, 15, 2))).otherwise(F.lit(0))
-    has_sec = F.substring(s, 17, 1) == ":"
-    second = F.when(has_sec, _int(F.substring(s, 18, 2))).otherwise(F.lit(0))
+    zone = F.regexp_extract(s, _ZONE_RE, 0)
     fraction = F.regexp_extract(s, r"\.(\d+)", 1)
-    micros = F.when(fraction == "", F.lit(0)).otherwise(_int(F.rpad(F.substring(fraction, 1, 6), 6, "0")))
-    seconds = (second.cast("decimal(8,6)") + micros.cast("decimal(8,6)") / F.lit(1000000)).cast("decimal(8,6)")
-    sign = F.regexp_extract(s, _ZONE_RE, 1)
-    off_h = _int(F.regexp_extract(s, _ZONE_RE, 2))
-    off_m = _int(F.regexp_extract(s, _ZONE_RE, 3))
-    offset = F.when(sign == "", F.lit(0)).otherwise(
-        F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1)) * (off_h * 60 + off_m)
-    )
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59) & (
-        (sign == "") | ((off_h <= 23) & (off_m <= 59))
-    )
-    local = F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
-    return local, offset
-
-
-def _day_first_local(s: Column) -> Column:
-    parts = F.split(s, r"\.")
-    return F.try_make_timestamp_ntz(
-        _int(parts[2]), _int(parts[1]), _int(parts[0]), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)")
-    )
-
-
-def utc_wall_time(text: Column | str) -> Column:
-    """The UTC wall-clock time of a landing date as ``timestamp_ntz``.
-
-    Year and month taken from it are independent of the session zone.
-    """
-    s = ustrip(col_of(text))
-    iso_local, offset = _iso_parts(s)
-    iso_utc = F.timestamp_add("MINUTE", -offset, iso_local)
-    return F.when(s.rlike(ISO_RE), iso_utc).when(s.rlike(DAY_FIRST_RE), _day_first_local(s))
+    off_h, off_m = _int(F.substring(zone, 2, 2)), _int(F.substring(zone, 5, 2))
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    return {
+        "iso": iso,
+        "dmy": dmy,
+        "y": F.when(iso, _int(F.substring(s, 1, 4))).otherwise(_int(F.substring_index(s, ".", -1))),
+        "mo": F.when(iso, _int(F.substring(s, 6, 2))).otherwise(_int(F.substring_index(F.substring_index(s, ".", 2), ".", -1))),
+        "d": F.when(iso, _int(F.substring(s, 9, 2))).otherwise(_int(F.substring_index(s, ".", 1))),
+        "h": F.when(iso & has_time, _int(F.substring(s, 12, 2))).otherwise(F.lit(0)),
+        "mi": F.when(iso & has_time, _int(F.substring(s, 15, 2))).otherwise(F.lit(0)),
+        "sec": F.when(iso & (F.substring(s, 17, 1) == ":"), _int(F.substring(s, 18, 2))).otherwise(F.lit(0)),
+        "us": F.when(iso & (fraction != ""), _int(F.rpad(F.substring(fraction, 1, 6), 6, "0"))).otherwise(F.lit(0)),
+        "off": F.when(zone == "", F.lit(0)).otherwise(sign * (off_h * 60 + off_m)),
+        "zone_ok": (zone == "") | ((off_h <= 23) & (off_m <= 59)),
+    }
+
+
+def with_utc_wall_time(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the UTC wall-clock time (``timestamp_ntz``) of the date
+    text in column ``text``, or null when the text is not a valid date."""
+    s = f"__{out}_s"
+    p = {k: f"__{out}_{k}" for k in _PARTS}
+    staged = df.withColumn(s, ustrip(text))
+    staged = staged.withColumns({p[k]: v for k, v in _fields(F.col(s)).items()})
+    c = {k: F.col(v) for k, v in p.items()}
+    in_range = (c["h"] <= 23) & (c["mi"] <= 59) & (c["sec"] <= 59) & c["zone_ok"]
+    seconds = (c["sec"].cast("decimal(8,6)") + c["us"].cast("decimal(8,6)") / F.lit(1000000)).cast("decimal(8,6)")
+    local = F.try_make_timestamp_ntz(c["y"], c["mo"], c["d"], c["h"], c["mi"], seconds)
+    iso_utc = F.timestamp_add("MINUTE", -c["off"], local)
+    day_first = F.try_make_timestamp_ntz(c["y"], c["mo"], c["d"], F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
+    value = F.when(c["iso"] & in_range, iso_utc).when(c["dmy"], day_first)
+    return staged.withColumn(out, value).drop(s, *p.values())
 
 
 def utc_instant(wall_time_utc: Column | str) -> Column:
@@ -78,3 +84,15 @@ def utc_instant(wall_time_utc: Column | str) -> Column:
         F.year(w), F.month(w), F.dayofmonth(w), F.hour(w), F.minute(w),
         F.date_part(F.lit("SECOND"), w), F.lit("UTC"),
     )
+
+
+def with_period(df: DataFrame, text: str, keep_invalid: bool = False) -> DataFrame:
+    """Add ``year`` and ``month`` (bigint) of the UTC instant of the date
+    text in ``text``; rows with an invalid date are dropped unless
+    ``keep_invalid``."""
+    t = with_utc_wall_time(df, text, "__period_utc")
+    if not keep_invalid:
+        t = filter_derived(t, F.col("__period_utc").isNotNull())
+    return t.withColumn("year", F.year("__period_utc").cast("bigint")).withColumn(
+        "month", F.month("__period_utc").cast("bigint")
+    ).drop("__period_utc")

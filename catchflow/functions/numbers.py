@@ -6,17 +6,20 @@ placeholders ``-`` and ``.`` as zero and removes no-break spaces, tabs and
 line breaks. Both then require a plain signed decimal with an optional
 exponent and a finite value.
 
-Each parser returns a struct with three fields:
+:func:`with_number` adds three columns for a text column:
 
-* ``value`` -- the number as a double, null when invalid;
-* ``exact`` -- the number rounded to six decimals as ``decimal(28,6)``, for
-  sums that do not depend on partitioning;
-* ``valid`` -- whether the text was readable.
+* ``<out>`` -- the number as a double, null when invalid;
+* ``<out>_exact`` -- the number rounded to six decimals as
+  ``decimal(28,6)``, for sums that do not depend on partitioning;
+* ``<out>_valid`` -- whether the text was readable.
+
+It works in three projections (cleaned text, then both casts, then the
+checks), so every step runs once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.functions.text import col_of, ustrip
@@ -24,42 +27,34 @@ from catchflow.functions.vocabulary import NUMBER_PATTERN, ZERO_PLACEHOLDERS
 
 EXACT_TYPE = "decimal(28,6)"
 SUM_TYPE = "decimal(38,6)"
-
-
-def _finish(cleaned: Column, zero: Column) -> Column:
-    """Struct of value, exact and valid from cleaned text.
-
-    ``zero`` marks inputs that are read as 0.0 without parsing.
-    """
-    shaped = cleaned.rlike(NUMBER_PATTERN)
-    as_double = F.when(shaped, cleaned.try_cast("double"))
-    finite = as_double.isNotNull() & (F.abs(as_double) < F.lit(float("inf")))
-    as_exact = F.when(finite, cleaned.try_cast(EXACT_TYPE))
-    valid = zero | (finite & as_exact.isNotNull())
-    value = F.when(zero, F.lit(0.0)).when(valid, as_double)
-    exact = F.when(zero, F.lit(0).cast(EXACT_TYPE)).when(valid, as_exact)
-    return F.struct(value.alias("value"), exact.alias("exact"), valid.alias("valid"))
-
-
-def parse_basic(text: Column | str) -> Column:
-    """The export rule: null or empty is 0.0, ASCII spaces are removed."""
-    t = col_of(text)
-    zero = t.isNull() | (t == "")
-    cleaned = F.translate(t, ", ", ".")
-    return _finish(cleaned, zero)
-
-
-def parse_lenient(text: Column | str) -> Column:
-    """The report rule: placeholders are 0.0; no-break spaces, spaces,
-    tabs, CR and LF inside the number are removed."""
-    t = ustrip(text)
-    zero = t.isNull() | t.isin(*ZERO_PLACEHOLDERS)
-    cleaned = F.translate(t, ",\u00a0 \t\r\n", ".")
-    return _finish(cleaned, zero)
-
-
-def require_valid(parsed: Column, text: Column | str, what: str) -> Column:
-    """The exact value, failing the job on text that is not a number."""
-    t = col_of(text)
-    message = F.concat(F.lit(f"cannot read {what} as a number: '"), F.coalesce(t, F.lit("")), F.lit("'"))
-    return F.when(parsed["valid"], parsed["exact"]).otherwise(F.raise_error(message).cast(EXACT_TYPE))
+BASIC, LENIENT = "basic", "lenient"
+
+
+def with_number(df: DataFrame, text: str, out: str, rule: str = BASIC) -> DataFrame:
+    """Add ``out``, ``out_exact`` and ``out_valid`` for the number text in
+    column ``text`` under ``rule`` (``basic`` or ``lenient``)."""
+    c, z, d, e, t = (f"__{out}_{k}" for k in ("c", "z", "d", "e", "t"))
+    if rule == BASIC:
+        staged = df.withColumns({c: F.translate(F.col(text), ", ", "."), z: F.col(text).isNull() | (F.col(text) == "")})
+    else:
+        stripped = df.withColumn(t, ustrip(text))
+        staged = stripped.withColumns(
+            {c: F.translate(F.col(t), ",\u00a0 \t\r\n", "."), z: F.col(t).isNull() | F.col(t).isin(*ZERO_PLACEHOLDERS)}
+        ).drop(t)
+    shaped = F.col(c).rlike(NUMBER_PATTERN)
+    staged = staged.withColumns({d: F.when(shaped, F.col(c).try_cast("double")), e: F.when(shaped, F.col(c).try_cast(EXACT_TYPE))})
+    finite = F.col(d).isNotNull() & (F.abs(F.col(d)) < F.lit(float("inf"))) & F.col(e).isNotNull()
+    valid = F.col(z) | finite
+    return staged.withColumns(
+        {
+            out: F.when(F.col(z), F.lit(0.0)).when(finite, F.col(d)),
+            f"{out}_exact": F.when(F.col(z), F.lit(0).cast(EXACT_TYPE)).when(finite, F.col(e)),
+            f"{out}_valid": valid,
+        }
+    ).drop(c, z, d, e)
+
+
+def or_fail(value: Column, valid: Column, text: Column | str, what: str, type_: str) -> Column:
+    """``value`` when ``valid``; otherwise fail the job, naming the text."""
+    message = F.concat(F.lit(f"cannot read {what} as a number: '"), F.coalesce(col_of(text), F.lit("")), F.lit("'"))
+    return F.when(valid, value).otherwise(F.raise_error(message).cast(type_))

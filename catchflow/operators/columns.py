@@ -63,8 +63,8 @@ def header_fields(df: DataFrame, source: str, id_col: str, header: str = "header
     return df.select(
         F.lit(source).alias("source"),
         F.col(id_col).cast("bigint").alias("file_id"),
-        F.posexplode(header).alias("position", "raw_name"),
-    ).select("source", "file_id", F.col("position").cast("int"), "raw_name", normalize_name("raw_name").alias("name"))
+        F.posexplode_outer(header).alias("position", "raw_name"),
+    ).filter(F.col("position").isNotNull()).select("source", "file_id", F.col("position").cast("int"), "raw_name", normalize_name("raw_name").alias("name"))
 
 
 def role_bindings(df: DataFrame, source: str, id_col: str, header: str = "header") -> DataFrame:
@@ -74,4 +74,4 @@ def role_bindings(df: DataFrame, source: str, id_col: str, header: str = "header
         F.struct(F.lit(role).alias("role"), bound_name(names, alias_position(names, aliases)).alias("column"))
         for role, aliases in TRANSACTION_ROLES
     ])
-    return df.select(F.lit(source).alias("source"), F.col(id_col).cast("bigint").alias("file_id"), F.inline(roles))
+    return df.select(F.lit(source).alias("source"), F.col(id_col).cast("bigint").alias("file_id"), F.inline_outer(roles))

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchflow.functions.dates import utc_wall_time
-from catchflow.functions.numbers import SUM_TYPE, parse_basic, require_valid
+from catchflow.functions.dates import with_period
+from catchflow.functions.numbers import EXACT_TYPE, SUM_TYPE, or_fail, with_number
 from catchflow.functions.text import is_final_note
 
 MONTHLY_COLUMNS = ("year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows")
@@ -24,18 +24,15 @@ MONTHLY_COLUMNS = ("year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "ro
 def final_note_lines(df: DataFrame, doc_type: str = "doc_type", landing_date: str = "landing_date") -> DataFrame:
     """Keep final notes with a valid landing date; add ``year`` and ``month``
     (bigint) of the UTC instant."""
-    kept = df.filter(is_final_note(doc_type)).withColumn("_utc", utc_wall_time(landing_date))
-    return (
-        kept.filter(F.col("_utc").isNotNull())
-        .withColumn("year", F.year("_utc").cast("bigint"))
-        .withColumn("month", F.month("_utc").cast("bigint"))
-        .drop("_utc")
-    )
+    return with_period(df.filter(is_final_note(doc_type)), landing_date)
 
 
-def exact_amount(text: str, what: str) -> Column:
-    """The exact value of export number text; unreadable text fails the job."""
-    return require_valid(parse_basic(text), text, what)
+def with_exact_amount(df: DataFrame, text: str, out: str, what: str) -> DataFrame:
+    """Add ``out``: the exact value of export number text in ``text``;
+    unreadable text fails the job when the value is used."""
+    parsed = with_number(df, text, out)
+    value = or_fail(F.col(f"{out}_exact"), F.col(f"{out}_valid"), text, what, EXACT_TYPE)
+    return parsed.withColumn(out, value).drop(f"{out}_exact", f"{out}_valid")
 
 
 def aggregate_monthly(
@@ -43,22 +40,48 @@ def aggregate_monthly(
     weight: str = "round_weight",
     value: str | None = "first_hand_value",
     keys: Sequence[str] = (),
+    exact: bool = False,
 ) -> DataFrame:
     """Totals per (keys, year, month) of lines carrying ``year`` and ``month``.
 
     ``rundvekt_tonn`` and ``forstehandsverdi_nok`` are the sums of the parsed
     weight and value text (0.0 without a value column); ``rows`` counts
-    lines. A line whose number text cannot be read fails the job.
+    lines. A line whose number text cannot be read fails the job. With
+    ``exact`` the sums stay ``decimal(38,6)``, for totals that are merged
+    again later (see :func:`as_double_totals`).
     """
-    w = exact_amount(weight, "weight")
-    v = exact_amount(value, "value") if value else F.lit(0).cast("decimal(28,6)")
-    return lines.groupBy(*keys, "year", "month").agg(
-        F.sum(w).cast(SUM_TYPE).cast("double").alias("rundvekt_tonn"),
-        F.sum(v).cast(SUM_TYPE).cast("double").alias("forstehandsverdi_nok"),
+    amounts = with_exact_amount(lines.select(*keys, "year", "month", weight, *([value] if value else [])), weight, "__w", "weight")
+    if value:
+        amounts = with_exact_amount(amounts, value, "__v", "value")
+    else:
+        amounts = amounts.withColumn("__v", F.lit(0).cast(EXACT_TYPE))
+    out = "decimal(38,6)" if exact else "double"
+    return amounts.groupBy(*keys, "year", "month").agg(
+        F.sum("__w").cast(SUM_TYPE).cast(out).alias("rundvekt_tonn"),
+        F.sum("__v").cast(SUM_TYPE).cast(out).alias("forstehandsverdi_nok"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
     )
 
 
+def merge_exact_totals(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add up exact totals that share (keys, year, month)."""
+    return totals.groupBy(*keys, "year", "month").agg(
+        F.sum("rundvekt_tonn").cast(SUM_TYPE).alias("rundvekt_tonn"),
+        F.sum("forstehandsverdi_nok").cast(SUM_TYPE).alias("forstehandsverdi_nok"),
+        F.sum("rows").cast("bigint").alias("rows"),
+    )
+
+
+def as_double_totals(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Exact totals in the published form: sums as doubles."""
+    return totals.select(
+        *keys, "year", "month",
+        F.col("rundvekt_tonn").cast("double").alias("rundvekt_tonn"),
+        F.col("forstehandsverdi_nok").cast("double").alias("forstehandsverdi_nok"),
+        "rows",
+    )
+
+
 def sort_by_period(df: DataFrame) -> DataFrame:
     return df.orderBy("year", "month")
 
@@ -75,6 +98,7 @@ def monthly_transactions(
     landing_date: str = "landing_date",
     weight: str = "round_weight",
     value: str | None = "first_hand_value",
+    exact: bool = False,
 ) -> DataFrame:
     """Records to monthly totals: final notes, valid dates, parsed numbers."""
-    return aggregate_monthly(final_note_lines(records, doc_type, landing_date), weight, value, keys)
+    return aggregate_monthly(final_note_lines(records, doc_type, landing_date), weight, value, keys, exact)

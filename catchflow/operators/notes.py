@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchflow.functions.dates import utc_instant, utc_wall_time
-from catchflow.functions.numbers import parse_basic, parse_lenient
+from catchflow.functions import reference_sql as R
+from catchflow.functions.dates import utc_instant, with_period, with_utc_wall_time
+from catchflow.functions.numbers import BASIC, LENIENT, with_number
 from catchflow.functions.text import is_final_note
 
 
@@ -22,31 +23,28 @@ def filter_final_notes(lines: DataFrame, doc_type: str = "doc_type") -> DataFram
 
 def parse_dates_utc(lines: DataFrame, landing_date: str = "landing_date") -> DataFrame:
     """line_id, landing_date and its UTC instant ``landing_ts`` (or null)."""
-    return lines.select("line_id", landing_date, utc_instant(utc_wall_time(landing_date)).alias("landing_ts"))
+    wall = with_utc_wall_time(lines.select("line_id", landing_date), landing_date, "__utc")
+    return wall.select("line_id", landing_date, utc_instant("__utc").alias("landing_ts"))
 
 
 def add_period(lines: DataFrame, landing_date: str = "landing_date") -> DataFrame:
     """Lines with a valid landing date, with UTC ``year`` and ``month``."""
-    t = lines.select("line_id", landing_date, utc_wall_time(landing_date).alias("_utc"))
-    return t.filter(F.col("_utc").isNotNull()).select(
-        "line_id", landing_date, F.year("_utc").cast("bigint").alias("year"), F.month("_utc").cast("bigint").alias("month")
-    )
+    return with_period(lines.select("line_id", landing_date), landing_date)
 
 
-def _numbers(lines: DataFrame, parsed) -> DataFrame:
-    return lines.select("line_id", "round_weight", parsed("round_weight").alias("_p")).select(
-        "line_id", "round_weight", F.col("_p.value").alias("weight"), F.col("_p.valid").alias("valid")
-    )
+def _numbers(lines: DataFrame, rule: str) -> DataFrame:
+    parsed = with_number(lines.select("line_id", "round_weight"), "round_weight", "weight", rule)
+    return parsed.select("line_id", "round_weight", "weight", F.col("weight_valid").alias("valid"))
 
 
 def clean_numbers_basic(lines: DataFrame) -> DataFrame:
     """Weight text under the export rule, with a validity flag."""
-    return _numbers(lines, parse_basic)
+    return _numbers(lines, BASIC)
 
 
 def clean_numbers_lenient(lines: DataFrame) -> DataFrame:
     """Weight text under the report rule, with a validity flag."""
-    return _numbers(lines, parse_lenient)
+    return _numbers(lines, LENIENT)
 
 
 def check_reasons(lines: DataFrame) -> DataFrame:
@@ -55,12 +53,16 @@ def check_reasons(lines: DataFrame) -> DataFrame:
     Checks: the landing date parses; the weight and the value text are
     readable numbers under the export rule (null numbers are valid).
     """
+    checked = with_utc_wall_time(lines, "landing_date", "__utc")
+    checked = with_number(checked, "round_weight", "__w")
+    checked = with_number(checked, "first_hand_value", "__v")
     reasons = F.array(
-        F.when(utc_wall_time("landing_date").isNull(), F.lit("date_invalid")),
-        F.when(~parse_basic("round_weight")["valid"], F.lit("weight_invalid")),
-        F.when(~parse_basic("first_hand_value")["valid"], F.lit("value_invalid")),
+        F.when(F.col("__utc").isNull(), F.lit("date_invalid")),
+        F.when(~F.col("__w_valid"), F.lit("weight_invalid")),
+        F.when(~F.col("__v_valid"), F.lit("value_invalid")),
     )
-    return lines.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
+    extra = [c for c in checked.columns if c.startswith("__")]
+    return checked.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull())).drop(*extra)
 
 
 def quarantine_invalid_notes(lines: DataFrame) -> DataFrame:
@@ -80,3 +82,42 @@ def split_quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) ->
     checked = check_reasons(lines)
     checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
     checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
+
+
+# DuckDB statements of the same operators, over a view named landing_notes.
+
+FILTER_FINAL_NOTES_SQL = f"SELECT * FROM landing_notes WHERE {R.is_final('doc_type')}"
+
+PARSE_DATES_UTC_SQL = (
+    f"SELECT line_id, landing_date, timezone('UTC', {R.utc_timestamp('landing_date')}) AS landing_ts FROM landing_notes"
+)
+
+ADD_PERIOD_SQL = f"""
+SELECT line_id, landing_date, CAST(year(t) AS BIGINT) AS "year", CAST(month(t) AS BIGINT) AS "month"
+FROM (SELECT line_id, landing_date, {R.utc_timestamp('landing_date')} AS t FROM landing_notes)
+WHERE t IS NOT NULL
+"""
+
+CLEAN_NUMBERS_BASIC_SQL = f"""
+SELECT line_id, round_weight, CAST({R.basic_value('round_weight')} AS DOUBLE) AS weight,
+       {R.basic_valid('round_weight')} AS valid
+FROM landing_notes
+"""
+
+_LENIENT_VALUE, _LENIENT_VALID = R.lenient_value("round_weight")
+CLEAN_NUMBERS_LENIENT_SQL = f"""
+SELECT line_id, round_weight, CAST({_LENIENT_VALUE} AS DOUBLE) AS weight, {_LENIENT_VALID} AS valid
+FROM landing_notes
+"""
+
+QUARANTINE_INVALID_NOTES_SQL = f"""
+SELECT line_id, doc_type, reasons FROM (
+  SELECT line_id, doc_type,
+         list_filter([
+           CASE WHEN {R.utc_timestamp('landing_date')} IS NULL THEN 'date_invalid' END,
+           CASE WHEN NOT {R.basic_valid('round_weight')} THEN 'weight_invalid' END,
+           CASE WHEN NOT {R.basic_valid('first_hand_value')} THEN 'value_invalid' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM landing_notes
+) WHERE len(reasons) > 0
+"""

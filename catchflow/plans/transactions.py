@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.functions.reference_sql import monthly_from
 from catchflow.operators.monthly import MONTHLY_COLUMNS, monthly_transactions, sort_by_period
 from catchflow.sources.transactions import archive_records, note_file_records
 
@@ -77,3 +78,10 @@ def write_transactions_monthly_year(result: DataFrame, out_root: str, year: int)
     result.coalesce(1).sortWithinPartitions("year", "month").write.mode("overwrite").parquet(
         f"{out_root.rstrip('/')}/archive_year={year}"
     )
+
+
+# DuckDB statements of the monthly totals over a view named landing_notes.
+
+FINAL_NOTES_MONTHLY_SQL = monthly_from("landing_notes") + 'ORDER BY "year", "month"'
+
+FIRST_PERIODS_SQL = f"SELECT * FROM ({FINAL_NOTES_MONTHLY_SQL}) ORDER BY \"year\", \"month\" LIMIT 10"

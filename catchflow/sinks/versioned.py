@@ -1,0 +1,73 @@
+"""A small keyed table kept as immutable snapshots and a commit log.
+
+Monthly tables have one row per (year, month) -- a few hundred rows however
+large the input -- so an upsert rewrites the whole table as a new snapshot
+instead of patching files in place. A snapshot becomes visible only when
+its version is appended to the commit log, after the snapshot is fully
+written; a run that stops before that leaves nothing visible, and its rerun
+overwrites the half-written snapshot. Readers take the highest committed
+version. Only DataFrame reads and writes are used, so any storage Spark can
+write to works. One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _snapshot(self, version: int) -> str:
+        return f"{self.root}/snapshots/v={version}"
+
+    def versions(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._log)
+        except AnalysisException:
+            return None
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        """Highest committed version (optionally below a bound), or None."""
+        log = self.versions()
+        if log is None:
+            return None
+        if below is not None:
+            log = log.filter(F.col("version") < below)
+        row = log.agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The snapshot of ``version`` (default: latest), or None if empty."""
+        v = self.latest_version() if version is None else version
+        return None if v is None else self.spark.read.parquet(self._snapshot(v))
+
+    def commit(self, df: DataFrame, version: int, extra: dict[str, DataFrame] | None = None) -> None:
+        """Write ``df`` (and named side tables) as snapshot ``version``, then
+        publish it in the commit log."""
+        df.write.mode("overwrite").parquet(self._snapshot(version))
+        for name, side in (extra or {}).items():
+            side.write.mode("overwrite").parquet(f"{self._snapshot(version)}_{name}")
+        marker = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"))
+        marker.write.mode("append").parquet(self._log)
+
+    def read_side(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self._snapshot(version)}_{name}")
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str], version: int) -> None:
+        """Snapshot ``version`` = the latest snapshot below it with the rows
+        of ``updates`` replacing (or adding) rows of equal key."""
+        base_version = self.latest_version(below=version)
+        base = None if base_version is None else self.read(base_version)
+        merged = updates if base is None else base.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+        self.commit(merged.coalesce(1), version)

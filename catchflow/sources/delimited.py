@@ -78,25 +78,37 @@ def decode_text(content: Column | str, encoding: Column | str = "UTF-8") -> Colu
     return F.regexp_replace(text, f"^{BOM}", "")
 
 
-def split_records(text: Column | str, sep: Column | str = ";", check: bool = True) -> Column:
-    """Records of a text as an array, CR stripped and blank records dropped.
-
-    With ``check``, text that the record pattern cannot cover end to end
-    (which only happens with broken quoting) fails the job.
-    """
+def raw_records(text: Column | str, sep: Column | str = ";") -> Column:
+    """Every record match of a text, blank ones and CRs included."""
     text = col_of(text)
+    return _by_sep(sep, lambda s: F.regexp_extract_all(text, F.lit(_record_re(s)), 1))
 
-    def build(s: str) -> Column:
-        raw = F.regexp_extract_all(text, F.lit(_record_re(s)), 1)
-        recs = F.transform(raw, lambda r: F.regexp_replace(r, "\r\\z", ""))
-        kept = F.filter(recs, lambda r: ~r.rlike(_blank_re(s)))
-        if not check:
-            return kept
-        covered = F.aggregate(raw, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r) + 1) - 1
-        message = F.lit("delimited text has an unterminated quote")
-        return F.when(covered == F.length(text), kept).otherwise(F.raise_error(message).cast("array<string>"))
 
-    return _by_sep(sep, build)
+def clean_records(raw: Column | str, sep: Column | str = ";") -> Column:
+    """Record matches with the CR before LF removed and blank ones dropped."""
+    raw = col_of(raw)
+    recs = F.transform(raw, lambda r: F.regexp_replace(r, "\r\\z", ""))
+    return _by_sep(sep, lambda s: F.filter(recs, lambda r: ~r.rlike(_blank_re(s))))
+
+
+def records_cover(raw: Column | str, text: Column | str) -> Column:
+    """True when the record matches cover the text end to end, which fails
+    only with broken quoting."""
+    covered = F.aggregate(col_of(raw), F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r) + 1) - 1
+    return covered == F.length(col_of(text))
+
+
+def with_records(df: DataFrame, text: str, sep: Column | str, out: str, check: bool = True) -> DataFrame:
+    """Add ``out``: the records of the text in column ``text`` as an array,
+    CR stripped and blank records dropped. With ``check``, text whose quoting
+    is broken fails the job."""
+    raw = f"__{out}_raw"
+    staged = df.withColumn(raw, raw_records(text, sep))
+    recs = clean_records(raw, sep)
+    if check:
+        message = F.lit("delimited text has an unterminated quote")
+        recs = F.when(records_cover(raw, text), recs).otherwise(F.raise_error(message).cast("array<string>"))
+    return staged.withColumn(out, recs).drop(raw)
 
 
 def unquote(field: Column) -> Column:
@@ -156,12 +168,15 @@ def column_names(header: Column | str) -> Column:
 def split_header(df: DataFrame, text: Column, sep: Column | str, keep: list[str]) -> DataFrame:
     """One row per file: ``keep``, ``header`` (raw header fields, or null for
     a file with no record) and ``body`` (the data records)."""
-    recs = df.select(*keep, split_records(text, sep).alias("_recs"))
-    first = F.try_element_at(F.col("_recs"), F.lit(1))
+    sep_cols = [] if isinstance(sep, str) else [sep.alias("__sep")]
+    sep_ref = sep if isinstance(sep, str) else F.col("__sep")
+    staged = df.select(*keep, *sep_cols, text.alias("__text"))
+    recs = with_records(staged, "__text", sep_ref, "__recs").drop("__text")
+    first = F.try_element_at(F.col("__recs"), F.lit(1))
     return recs.select(
         *keep,
-        F.when(first.isNotNull(), split_fields(first, sep)).alias("header"),
-        F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("body"),
+        F.when(first.isNotNull(), split_fields(first, sep_ref)).alias("header"),
+        F.slice("__recs", 2, F.greatest(F.size("__recs") - 1, F.lit(0))).alias("body"),
     )
 
 
@@ -174,7 +189,9 @@ def explode_records(files: DataFrame, sep: Column | str, keep: list[str], id_col
     ``ragged`` column instead. Files without data records give no rows.
     """
     keep = list(dict.fromkeys([*keep, "header"]))
-    exploded = files.select(*keep, F.posexplode("body").alias("_pos", "_rec"))
+    # The outer generator keeps Catalyst from inferring a size(body) > 0
+    # filter, which it would push below the tokenizing projections.
+    exploded = files.select(*keep, F.posexplode_outer("body").alias("_pos", "_rec")).filter(F.col("_pos").isNotNull())
     out = exploded.select(
         *keep,
         (F.col("_pos") + 1).cast("bigint").alias("record_no"),

@@ -47,19 +47,19 @@ def with_dialect(df: DataFrame, content: str = "content") -> DataFrame:
     ``sep`` and ``header`` are null when the file has no header line or no
     separator is accepted; callers decide whether that fails.
     """
-    staged = df.withColumn("encoding", detect_encoding(content)).withColumn(
-        "text", decode_text(content, F.col("encoding"))
-    )
-    heads = [(s, split_fields(first_record(F.col("text"), s), s)) for s in REPORT_SEPARATORS]
-    sep = None
-    header = None
-    for s, fields in heads:
-        ok = fields.isNotNull() & _accepted(fields)
+    staged = df.withColumn("encoding", detect_encoding(content))
+    staged = staged.withColumn("text", decode_text(content, F.col("encoding")))
+    heads = {f"__head{i}": first_record(F.col("text"), s) for i, s in enumerate(REPORT_SEPARATORS)}
+    staged = staged.withColumns(heads)
+    fields = {f"__fields{i}": split_fields(F.col(f"__head{i}"), s) for i, s in enumerate(REPORT_SEPARATORS)}
+    staged = staged.withColumns(fields).drop(*heads)
+    sep = header = None
+    for i, s in enumerate(REPORT_SEPARATORS):
+        f = F.col(f"__fields{i}")
+        ok = f.isNotNull() & _accepted(f)
         sep = F.when(ok, F.lit(s)) if sep is None else sep.when(ok, F.lit(s))
-        header = F.when(ok, fields) if header is None else header.when(ok, fields)
-    return staged.withColumn("_heads", F.struct(sep.alias("sep"), header.alias("header"))).select(
-        *[c for c in staged.columns], F.col("_heads.sep").alias("sep"), F.col("_heads.header").alias("header")
-    )
+        header = F.when(ok, f) if header is None else header.when(ok, f)
+    return staged.withColumns({"sep": sep, "header": header}).drop(*fields)
 
 
 def require_dialect(df: DataFrame, id_col: str) -> DataFrame:

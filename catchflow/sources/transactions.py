@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catchflow.operators.columns import bind_roles, normalized, require_roles
 from catchflow.sources.archives import DEFAULT_CHUNK_BYTES, archive_chunks
-from catchflow.sources.delimited import cell, decode_text, explode_records, first_record, split_fields, split_header, split_records
+from catchflow.sources.delimited import cell, decode_text, explode_records, first_record, split_fields, split_header, with_records
 
 SEP = ";"
 RECORD_COLUMNS = ("landing_date", "doc_type", "round_weight", "first_hand_value")
@@ -33,12 +33,19 @@ def archive_tables(archives: DataFrame, keep: Sequence[str] = (), chunk_bytes: i
     chunk_no, keep, header fields and data records of the chunk."""
     chunks = archive_chunks(archives, chunk_bytes=chunk_bytes, head_records=head_records, header_only=header_only,
                             require_member=require_member, keep=tuple(keep))
-    header = first_record(decode_text("header", "UTF-8"), SEP)
-    body = F.lit(None).cast("array<string>") if header_only else split_records(decode_text("body", "UTF-8"), SEP)
-    return chunks.select(
+    staged = chunks.select(
         "archive_id", "member", "chunk_no", *keep,
-        F.when(header.isNotNull(), split_fields(header, SEP)).alias("header"),
-        F.coalesce(body, F.array().cast("array<string>")).alias("body"),
+        first_record(decode_text("header", "UTF-8"), SEP).alias("__head"),
+        decode_text("body", "UTF-8").alias("__body"),
+    )
+    if header_only:
+        staged = staged.withColumn("__recs", F.array().cast("array<string>"))
+    else:
+        staged = with_records(staged, "__body", SEP, "__recs")
+    return staged.select(
+        "archive_id", "member", "chunk_no", *keep,
+        F.when(F.col("__head").isNotNull(), split_fields(F.col("__head"), SEP)).alias("header"),
+        F.coalesce(F.col("__recs"), F.array().cast("array<string>")).alias("body"),
     )
 
 
