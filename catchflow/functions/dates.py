@@ -69,9 +69,8 @@ def with_utc_wall_time(df: DataFrame, text: str, out: str) -> DataFrame:
     staged = staged.withColumns({p[k]: v for k, v in _fields(F.col(s)).items()})
     c = {k: F.col(v) for k, v in p.items()}
     in_range = (c["h"] <= 23) & (c["mi"] <= 59) & (c["sec"] <= 59) & c["zone_ok"]
-    seconds = (c["sec"].cast("decimal(8,6)") + c["us"].cast("decimal(8,6)") / F.lit(1000000)).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(c["y"], c["mo"], c["d"], c["h"], c["mi"], seconds)
-    iso_utc = F.timestamp_add("MINUTE", -c["off"], local)
+    local = F.try_make_timestamp_ntz(c["y"], c["mo"], c["d"], c["h"], c["mi"], c["sec"].cast("decimal(8,6)"))
+    iso_utc = F.timestamp_add("MINUTE", -c["off"], F.timestamp_add("MICROSECOND", c["us"], local))
     day_first = F.try_make_timestamp_ntz(c["y"], c["mo"], c["d"], F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
     value = F.when(c["iso"] & in_range, iso_utc).when(c["dmy"], day_first)
     return staged.withColumn(out, value).drop(s, *p.values())
