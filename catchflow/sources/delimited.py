@@ -42,9 +42,11 @@ def _record_re(sep: str) -> str:
 
 
 def _split_field_re(sep: str) -> str:
+    # Applied to the record with a separator put in front, so that every
+    # match starts with a separator and none is empty.
     s = "\\t" if sep == "\t" else sep
     quoted = rf'"[^"]*+(?:""[^"]*+)*+"[^{s}]*+'
-    return rf"(?:^|{s})({quoted}|[^{s}]*+)"
+    return rf"{s}({quoted}|[^{s}]*+)"
 
 
 def _blank_re(sep: str) -> str:
@@ -124,7 +126,7 @@ def split_fields(record: Column | str, sep: Column | str = ";") -> Column:
 
     def build(s: str) -> Column:
         plain = F.split(record, "\\t" if s == "\t" else s, -1)
-        quoted = F.transform(F.regexp_extract_all(record, F.lit(_split_field_re(s)), 1), unquote)
+        quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(s), record), F.lit(_split_field_re(s)), 1), unquote)
         return F.when(F.instr(record, '"') == 0, plain).otherwise(quoted)
 
     return _by_sep(sep, build)
