@@ -37,24 +37,29 @@ def _int(c: Column) -> Column:
 
 
 def _fields(s: Column) -> dict[str, Column]:
-    """Date and time fields of trimmed text ``s`` (a column reference)."""
+    """Date and time fields of trimmed text ``s`` (a column reference).
+
+    Each field is cut only when the text is long enough to hold it, so a
+    plain ``yyyy-MM-dd`` costs one pattern match and three substrings.
+    """
+    n = F.length(s)
     iso = s.rlike(ISO_RE)
-    dmy = s.rlike(DAY_FIRST_RE)
-    has_time = F.length(s) > 10
-    zone = F.regexp_extract(s, _ZONE_RE, 0)
-    fraction = F.regexp_extract(s, r"\.(\d+)", 1)
+    dmy = F.when(iso, F.lit(False)).otherwise(s.rlike(DAY_FIRST_RE))
+    has_time = iso & (n > 10)
+    zone = F.when(iso & (n > 16), F.regexp_extract(s, _ZONE_RE, 0)).otherwise(F.lit(""))
+    fraction = F.when(iso & (n > 19), F.regexp_extract(s, r"\.(\d+)", 1)).otherwise(F.lit(""))
     off_h, off_m = _int(F.substring(zone, 2, 2)), _int(F.substring(zone, 5, 2))
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     return {
         "iso": iso,
         "dmy": dmy,
-        "y": F.when(iso, _int(F.substring(s, 1, 4))).otherwise(_int(F.substring_index(s, ".", -1))),
-        "mo": F.when(iso, _int(F.substring(s, 6, 2))).otherwise(_int(F.substring_index(F.substring_index(s, ".", 2), ".", -1))),
-        "d": F.when(iso, _int(F.substring(s, 9, 2))).otherwise(_int(F.substring_index(s, ".", 1))),
-        "h": F.when(iso & has_time, _int(F.substring(s, 12, 2))).otherwise(F.lit(0)),
-        "mi": F.when(iso & has_time, _int(F.substring(s, 15, 2))).otherwise(F.lit(0)),
-        "sec": F.when(iso & (F.substring(s, 17, 1) == ":"), _int(F.substring(s, 18, 2))).otherwise(F.lit(0)),
-        "us": F.when(iso & (fraction != ""), _int(F.rpad(F.substring(fraction, 1, 6), 6, "0"))).otherwise(F.lit(0)),
+        "y": F.when(iso, _int(F.substring(s, 1, 4))).when(dmy, _int(F.substring_index(s, ".", -1))),
+        "mo": F.when(iso, _int(F.substring(s, 6, 2))).when(dmy, _int(F.substring_index(F.substring_index(s, ".", 2), ".", -1))),
+        "d": F.when(iso, _int(F.substring(s, 9, 2))).when(dmy, _int(F.substring_index(s, ".", 1))),
+        "h": F.when(has_time, _int(F.substring(s, 12, 2))).otherwise(F.lit(0)),
+        "mi": F.when(has_time, _int(F.substring(s, 15, 2))).otherwise(F.lit(0)),
+        "sec": F.when(has_time & (F.substring(s, 17, 1) == ":"), _int(F.substring(s, 18, 2))).otherwise(F.lit(0)),
+        "us": F.when(fraction != "", _int(F.rpad(F.substring(fraction, 1, 6), 6, "0"))).otherwise(F.lit(0)),
         "off": F.when(zone == "", F.lit(0)).otherwise(sign * (off_h * 60 + off_m)),
         "zone_ok": (zone == "") | ((off_h <= 23) & (off_m <= 59)),
     }
@@ -70,7 +75,8 @@ def with_utc_wall_time(df: DataFrame, text: str, out: str) -> DataFrame:
     c = {k: F.col(v) for k, v in p.items()}
     in_range = (c["h"] <= 23) & (c["mi"] <= 59) & (c["sec"] <= 59) & c["zone_ok"]
     local = F.try_make_timestamp_ntz(c["y"], c["mo"], c["d"], c["h"], c["mi"], c["sec"].cast("decimal(8,6)"))
-    iso_utc = F.timestamp_add("MINUTE", -c["off"], F.timestamp_add("MICROSECOND", c["us"], local))
+    shifted = F.timestamp_add("MINUTE", -c["off"], F.timestamp_add("MICROSECOND", c["us"], local))
+    iso_utc = F.when((c["off"] == 0) & (c["us"] == 0), local).otherwise(shifted)
     day_first = F.try_make_timestamp_ntz(c["y"], c["mo"], c["d"], F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
     value = F.when(c["iso"] & in_range, iso_utc).when(c["dmy"], day_first)
     return staged.withColumn(out, value).drop(s, *p.values())

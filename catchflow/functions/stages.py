@@ -23,4 +23,24 @@ _FENCE = "__fence"
 def filter_derived(df: DataFrame, condition: Column) -> DataFrame:
     """``df.filter(condition)``, evaluated on the computed columns of ``df``."""
     fenced = df.withColumn(_FENCE, F.spark_partition_id())
-    return fenced.filter(condition & F.col(_FENCE).isNotNull()).drop(_FENCE)
+    # The fence must stay referenced by the filter, or Catalyst prunes it; a
+    # null test would be folded away, since the partition id is never null.
+    return fenced.filter(condition & (F.col(_FENCE) >= F.lit(0))).drop(_FENCE)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy parsing.
+
+    An input read in fewer partitions than the cluster has cores (a small
+    table in one Parquet row group, say) is repartitioned round-robin, so
+    the parsing that follows runs on every core. Inputs with at least that
+    many partitions -- every large input -- are left as they are, so no
+    shuffle is added where the scan already gives the parallelism. Call it
+    after selecting the needed columns.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

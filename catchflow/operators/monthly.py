@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from catchflow.functions.dates import with_period
 from catchflow.functions.numbers import EXACT_TYPE, SUM_TYPE, or_fail, with_number
+from catchflow.functions.stages import filter_derived, spread
 from catchflow.functions.text import is_final_note
 
 MONTHLY_COLUMNS = ("year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows")
@@ -24,7 +25,7 @@ MONTHLY_COLUMNS = ("year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "ro
 def final_note_lines(df: DataFrame, doc_type: str = "doc_type", landing_date: str = "landing_date") -> DataFrame:
     """Keep final notes with a valid landing date; add ``year`` and ``month``
     (bigint) of the UTC instant."""
-    return with_period(df.filter(is_final_note(doc_type)), landing_date)
+    return with_period(filter_derived(spread(df), is_final_note(doc_type)), landing_date)
 
 
 def with_exact_amount(df: DataFrame, text: str, out: str, what: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from catchflow.functions import reference_sql as R
 from catchflow.functions.dates import utc_instant, with_period, with_utc_wall_time
 from catchflow.functions.numbers import BASIC, LENIENT, with_number
+from catchflow.functions.stages import filter_derived, spread
 from catchflow.functions.text import is_final_note
 
 
@@ -23,13 +24,13 @@ def filter_final_notes(lines: DataFrame, doc_type: str = "doc_type") -> DataFram
 
 def parse_dates_utc(lines: DataFrame, landing_date: str = "landing_date") -> DataFrame:
     """line_id, landing_date and its UTC instant ``landing_ts`` (or null)."""
-    wall = with_utc_wall_time(lines.select("line_id", landing_date), landing_date, "__utc")
+    wall = with_utc_wall_time(spread(lines.select("line_id", landing_date)), landing_date, "__utc")
     return wall.select("line_id", landing_date, utc_instant("__utc").alias("landing_ts"))
 
 
 def add_period(lines: DataFrame, landing_date: str = "landing_date") -> DataFrame:
     """Lines with a valid landing date, with UTC ``year`` and ``month``."""
-    return with_period(lines.select("line_id", landing_date), landing_date)
+    return with_period(spread(lines.select("line_id", landing_date)), landing_date)
 
 
 def _numbers(lines: DataFrame, rule: str) -> DataFrame:
@@ -67,8 +68,8 @@ def check_reasons(lines: DataFrame) -> DataFrame:
 
 def quarantine_invalid_notes(lines: DataFrame) -> DataFrame:
     """line_id, doc_type and reasons of every line failing a check."""
-    checked = check_reasons(lines)
-    return checked.filter(F.size("reasons") > 0).select("line_id", "doc_type", "reasons")
+    checked = check_reasons(spread(lines.select("line_id", "doc_type", "landing_date", "round_weight", "first_hand_value")))
+    return filter_derived(checked, F.size("reasons") > 0).select("line_id", "doc_type", "reasons")
 
 
 def split_quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) -> None:
@@ -79,9 +80,9 @@ def split_quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) ->
     checks are cheap native expressions, so running them twice costs less
     than caching the whole table.
     """
-    checked = check_reasons(lines)
-    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
+    checked = check_reasons(spread(lines))
+    filter_derived(checked, F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    filter_derived(checked, F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
 
 
 # DuckDB statements of the same operators, over a view named landing_notes.

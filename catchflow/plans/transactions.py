@@ -22,7 +22,8 @@ from catchflow.sources.transactions import archive_records, note_file_records
 
 def final_notes_monthly(lines: DataFrame) -> DataFrame:
     """Monthly weight, value and line count over final notes, by period."""
-    return sort_by_period(monthly_transactions(lines).select(*MONTHLY_COLUMNS))
+    needed = lines.select("doc_type", "landing_date", "round_weight", "first_hand_value")
+    return sort_by_period(monthly_transactions(needed).select(*MONTHLY_COLUMNS))
 
 
 def note_files_monthly(note_files: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.functions.stages import spread
+
 # Ship these helpers to the executors by value, so workers need not have
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -208,7 +210,7 @@ def _extract(batches, chunk_bytes, head_records, header_only, require_member, ke
 def archive_members(archives: DataFrame) -> DataFrame:
     """One row per member of each archive, in central-directory order, with
     the member the export job reads marked ``chosen``."""
-    return archives.select("archive_id", "content").mapInArrow(_list_members, MEMBERS_SCHEMA)
+    return spread(archives.select("archive_id", "content")).mapInArrow(_list_members, MEMBERS_SCHEMA)
 
 
 def archive_chunks(
@@ -235,7 +237,7 @@ def archive_chunks(
     fields = {f.name: f for f in archives.schema.fields}
     extra = ", ".join(f"{k} {fields[k].dataType.simpleString()}" for k in keep)
     schema = CHUNKS_SCHEMA + (", " + extra if extra else "")
-    return archives.select("archive_id", "content", *keep).mapInArrow(run, schema)
+    return spread(archives.select("archive_id", "content", *keep)).mapInArrow(run, schema)
 
 
 def member_header_and_body(chunks: DataFrame) -> tuple:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.functions.stages import spread
 from catchflow.sources.delimited import cell, column_names, explode_records, split_header
 from catchflow.sources.dialect import require_dialect, with_dialect
 
@@ -25,7 +26,7 @@ def report_tables(reports: DataFrame, keep: Sequence[str] = ("feed",), strict: b
     fails the job. Otherwise such a file keeps a null header (empty file)
     or is split on ``;``.
     """
-    d = with_dialect(reports.select("report_id", *keep, "content")).drop("header")
+    d = with_dialect(spread(reports.select("report_id", *keep, "content"))).drop("header")
     if strict:
         d = require_dialect(d, "report_id")
     else:

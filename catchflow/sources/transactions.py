@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catchflow.functions.stages import spread
 from catchflow.operators.columns import bind_roles, normalized, require_roles
 from catchflow.sources.archives import DEFAULT_CHUNK_BYTES, archive_chunks
 from catchflow.sources.delimited import cell, decode_text, explode_records, first_record, split_fields, split_header, with_records
@@ -24,7 +25,7 @@ RECORD_COLUMNS = ("landing_date", "doc_type", "round_weight", "first_hand_value"
 def note_file_tables(note_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per note file: file_id, keep, header fields and data records."""
     text = decode_text("content", "UTF-8")
-    return split_header(note_files, text, SEP, ["file_id", *keep])
+    return split_header(spread(note_files.select("file_id", *keep, "content")), text, SEP, ["file_id", *keep])
 
 
 def archive_tables(archives: DataFrame, keep: Sequence[str] = (), chunk_bytes: int = DEFAULT_CHUNK_BYTES,
