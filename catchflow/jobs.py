@@ -9,6 +9,7 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catchflow.operators import notes as note_ops
 from catchflow.operators.monthly import first_periods as take_first_periods
@@ -118,7 +119,11 @@ def transactions_monthly(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_folder(spark, "transactions-monthly")
     result = transactions.transactions_monthly(_archives(spark, folder))
     transactions.write_transactions_monthly(result, out)
-    return read_parquet(spark, out).select("archive_year", "year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows")
+    written = read_parquet(spark, out).select(
+        F.col("archive_year").cast("bigint"), "year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows"
+    )
+    take_first_periods(written.drop("archive_year"), 10).show()
+    return written
 
 
 def transactions_monthly_year(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
