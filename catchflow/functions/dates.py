@@ -70,8 +70,9 @@ def with_utc_wall_time(df: DataFrame, text: str, out: str) -> DataFrame:
     text in column ``text``, or null when the text is not a valid date."""
     s = f"__{out}_s"
     p = {k: f"__{out}_{k}" for k in _PARTS}
-    staged = df.withColumn(s, ustrip(text))
-    staged = staged.withColumns({p[k]: v for k, v in _fields(F.col(s)).items()})
+    base = df.columns
+    staged = df.select(*base, ustrip(text).alias(s))
+    staged = staged.select(*base, *[v.alias(p[k]) for k, v in _fields(F.col(s)).items()])
     c = {k: F.col(v) for k, v in p.items()}
     in_range = (c["h"] <= 23) & (c["mi"] <= 59) & (c["sec"] <= 59) & c["zone_ok"]
     local = F.try_make_timestamp_ntz(c["y"], c["mo"], c["d"], c["h"], c["mi"], c["sec"].cast("decimal(8,6)"))
@@ -79,7 +80,7 @@ def with_utc_wall_time(df: DataFrame, text: str, out: str) -> DataFrame:
     iso_utc = F.when((c["off"] == 0) & (c["us"] == 0), local).otherwise(shifted)
     day_first = F.try_make_timestamp_ntz(c["y"], c["mo"], c["d"], F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
     value = F.when(c["iso"] & in_range, iso_utc).when(c["dmy"], day_first)
-    return staged.withColumn(out, value).drop(s, *p.values())
+    return staged.select(*base, value.alias(out))
 
 
 def utc_instant(wall_time_utc: Column | str) -> Column:
@@ -96,8 +97,11 @@ def with_period(df: DataFrame, text: str, keep_invalid: bool = False) -> DataFra
     text in ``text``; rows with an invalid date are dropped unless
     ``keep_invalid``."""
     t = with_utc_wall_time(df, text, "__period_utc")
-    if not keep_invalid:
-        t = filter_derived(t, F.col("__period_utc").isNotNull())
-    return t.withColumn("year", F.year("__period_utc").cast("bigint")).withColumn(
-        "month", F.month("__period_utc").cast("bigint")
-    ).drop("__period_utc")
+    period = [
+        *df.columns,
+        F.year("__period_utc").cast("bigint").alias("year"),
+        F.month("__period_utc").cast("bigint").alias("month"),
+    ]
+    if keep_invalid:
+        return t.select(*period)
+    return filter_derived(t, F.col("__period_utc").isNotNull(), then=period)

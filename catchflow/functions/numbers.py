@@ -30,28 +30,35 @@ SUM_TYPE = "decimal(38,6)"
 BASIC, LENIENT = "basic", "lenient"
 
 
-def with_number(df: DataFrame, text: str, out: str, rule: str = BASIC) -> DataFrame:
+def with_number(df: DataFrame, text: str, out: str, rule: str = BASIC, fail: str | None = None) -> DataFrame:
     """Add ``out``, ``out_exact`` and ``out_valid`` for the number text in
-    column ``text`` under ``rule`` (``basic`` or ``lenient``)."""
+    column ``text`` under ``rule`` (``basic`` or ``lenient``).
+
+    With ``fail`` (a description of the number), add only ``out``: the
+    exact value for the export rule or the double for the report rule,
+    failing the job on unreadable text when the value is used.
+    """
     c, z, d, e, t = (f"__{out}_{k}" for k in ("c", "z", "d", "e", "t"))
+    base = df.columns
     if rule == BASIC:
-        staged = df.withColumns({c: F.translate(F.col(text), ", ", "."), z: F.col(text).isNull() | (F.col(text) == "")})
+        staged = df.select(*base, F.translate(F.col(text), ", ", ".").alias(c), (F.col(text).isNull() | (F.col(text) == "")).alias(z))
     else:
-        stripped = df.withColumn(t, ustrip(text))
-        staged = stripped.withColumns(
-            {c: F.translate(F.col(t), ",\u00a0 \t\r\n", "."), z: F.col(t).isNull() | F.col(t).isin(*ZERO_PLACEHOLDERS)}
-        ).drop(t)
+        stripped = df.select(*base, ustrip(text).alias(t))
+        staged = stripped.select(
+            *base,
+            F.translate(F.col(t), ",\u00a0 \t\r\n", ".").alias(c),
+            (F.col(t).isNull() | F.col(t).isin(*ZERO_PLACEHOLDERS)).alias(z),
+        )
     shaped = F.col(c).rlike(NUMBER_PATTERN)
-    staged = staged.withColumns({d: F.when(shaped, F.col(c).try_cast("double")), e: F.when(shaped, F.col(c).try_cast(EXACT_TYPE))})
+    staged = staged.select(*base, z, F.when(shaped, F.col(c).try_cast("double")).alias(d), F.when(shaped, F.col(c).try_cast(EXACT_TYPE)).alias(e))
     finite = F.col(d).isNotNull() & (F.abs(F.col(d)) < F.lit(float("inf"))) & F.col(e).isNotNull()
     valid = F.col(z) | finite
-    return staged.withColumns(
-        {
-            out: F.when(F.col(z), F.lit(0.0)).when(finite, F.col(d)),
-            f"{out}_exact": F.when(F.col(z), F.lit(0).cast(EXACT_TYPE)).when(finite, F.col(e)),
-            f"{out}_valid": valid,
-        }
-    ).drop(c, z, d, e)
+    value = F.when(F.col(z), F.lit(0.0)).when(finite, F.col(d))
+    exact = F.when(F.col(z), F.lit(0).cast(EXACT_TYPE)).when(finite, F.col(e))
+    if fail is not None:
+        chosen, type_ = (exact, EXACT_TYPE) if rule == BASIC else (value, "double")
+        return staged.select(*base, or_fail(chosen, valid, text, fail, type_).alias(out))
+    return staged.select(*base, value.alias(out), exact.alias(f"{out}_exact"), valid.alias(f"{out}_valid"))
 
 
 def or_fail(value: Column, valid: Column, text: Column | str, what: str, type_: str) -> Column:

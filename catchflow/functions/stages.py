@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 _FENCE = "__fence"
 
 
-def filter_derived(df: DataFrame, condition: Column) -> DataFrame:
-    """``df.filter(condition)``, evaluated on the computed columns of ``df``."""
-    fenced = df.withColumn(_FENCE, F.spark_partition_id())
+def filter_derived(df: DataFrame, condition: Column, then: list | None = None) -> DataFrame:
+    """``df.filter(condition)``, evaluated on the computed columns of ``df``.
+
+    ``then`` optionally gives the columns to select afterwards (default: the
+    columns of ``df``), saving a separate projection.
+    """
+    fenced = df.select("*", F.spark_partition_id().alias(_FENCE))
     # The fence must stay referenced by the filter, or Catalyst prunes it; a
     # null test would be folded away, since the partition id is never null.
-    return fenced.filter(condition & (F.col(_FENCE) >= F.lit(0))).drop(_FENCE)
+    kept = fenced.filter(condition & (F.col(_FENCE) >= F.lit(0)))
+    return kept.select(*(then if then is not None else df.columns))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -36,7 +41,8 @@ def spread(df: DataFrame) -> DataFrame:
     the parsing that follows runs on every core. Inputs with at least that
     many partitions -- every large input -- are left as they are, so no
     shuffle is added where the scan already gives the parallelism. Call it
-    after selecting the needed columns.
+    on a scan, after selecting the needed columns: asking for the partition
+    count of a plan that already holds a shuffle would run that shuffle.
     """
     if df.isStreaming:
         return df

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.functions.dates import with_period
-from catchflow.functions.numbers import EXACT_TYPE, SUM_TYPE, or_fail, with_number
-from catchflow.functions.stages import filter_derived, spread
+from catchflow.functions.numbers import EXACT_TYPE, SUM_TYPE, with_number
+from catchflow.functions.stages import filter_derived
 from catchflow.functions.text import is_final_note
 
 MONTHLY_COLUMNS = ("year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows")
@@ -25,15 +25,13 @@ MONTHLY_COLUMNS = ("year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "ro
 def final_note_lines(df: DataFrame, doc_type: str = "doc_type", landing_date: str = "landing_date") -> DataFrame:
     """Keep final notes with a valid landing date; add ``year`` and ``month``
     (bigint) of the UTC instant."""
-    return with_period(filter_derived(spread(df), is_final_note(doc_type)), landing_date)
+    return with_period(filter_derived(df, is_final_note(doc_type)), landing_date)
 
 
 def with_exact_amount(df: DataFrame, text: str, out: str, what: str) -> DataFrame:
     """Add ``out``: the exact value of export number text in ``text``;
     unreadable text fails the job when the value is used."""
-    parsed = with_number(df, text, out)
-    value = or_fail(F.col(f"{out}_exact"), F.col(f"{out}_valid"), text, what, EXACT_TYPE)
-    return parsed.withColumn(out, value).drop(f"{out}_exact", f"{out}_valid")
+    return with_number(df, text, out, fail=what)
 
 
 def aggregate_monthly(
@@ -55,7 +53,7 @@ def aggregate_monthly(
     if value:
         amounts = with_exact_amount(amounts, value, "__v", "value")
     else:
-        amounts = amounts.withColumn("__v", F.lit(0).cast(EXACT_TYPE))
+        amounts = amounts.select("*", F.lit(0).cast(EXACT_TYPE).alias("__v"))
     out = "decimal(38,6)" if exact else "double"
     return amounts.groupBy(*keys, "year", "month").agg(
         F.sum("__w").cast(SUM_TYPE).cast(out).alias("rundvekt_tonn"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catchflow.functions.dates import with_utc_wall_time
 from catchflow.functions.months import month_number
-from catchflow.functions.numbers import LENIENT, or_fail, with_number
+from catchflow.functions.numbers import LENIENT, with_number
 from catchflow.functions.stages import filter_derived
 from catchflow.functions.text import is_final_note, ustrip
 from catchflow.functions.vocabulary import HEADER_ROW_WORD, REPORT_DATE_ALIASES, REPORT_DOC_TYPE_ALIASES, UNIT_CELL_WORD
@@ -113,8 +113,8 @@ def long_to_monthly(long: DataFrame, keep: list[str] | None = None) -> DataFrame
     keep = keep or ["report_id"]
     data = long.withColumn("month", month_number("month_name"))
     data = filter_derived(data, is_data_cell(F.col("month_name"), F.col("cell")) & F.col("month").isNotNull())
-    data = with_number(data, "cell", "__w", LENIENT)
-    weight = or_fail(F.col("__w"), F.col("__w_valid"), "cell", "report weight", "double")
+    data = with_number(data, "cell", "__w", LENIENT, fail="report weight")
+    weight = F.col("__w")
     return data.select(
         *keep,
         F.col("year").cast("bigint").alias("year"),

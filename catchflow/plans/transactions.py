@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.functions.reference_sql import monthly_from
+from catchflow.functions.stages import spread
 from catchflow.operators.monthly import MONTHLY_COLUMNS, monthly_transactions, sort_by_period
 from catchflow.sources.transactions import archive_records, note_file_records
 
 
 def final_notes_monthly(lines: DataFrame) -> DataFrame:
     """Monthly weight, value and line count over final notes, by period."""
-    needed = lines.select("doc_type", "landing_date", "round_weight", "first_hand_value")
+    needed = spread(lines.select("doc_type", "landing_date", "round_weight", "first_hand_value"))
     return sort_by_period(monthly_transactions(needed).select(*MONTHLY_COLUMNS))
 
 
