@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchflow.functions.dates import with_period
+from catchflow.functions.stages import spread
 from catchflow.operators import notes as note_ops
+from catchflow.operators import reports as report_ops
+from catchflow.operators.monthly import aggregate_monthly as aggregate_lines
+from catchflow.operators.monthly import final_note_lines, sort_by_period as sort_periods
 from catchflow.operators.monthly import first_periods as take_first_periods
+from catchflow.sources.transactions import value_measure
 from catchflow.plans import inspect, reports, transactions
 from catchflow.session import new_work_folder
 from catchflow.sinks.files import read_csv, read_parquet, write_csv, write_parquet
@@ -64,6 +70,18 @@ def quarantine_invalid_notes(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, f"{out}/quarantine").select("line_id", "doc_type", "reasons")
 
 
+def drop_invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines with a valid landing date, all columns unchanged."""
+    lines = _notes(spark, folder)
+    return with_period(spread(lines), "landing_date").drop("year", "month")
+
+
+def aggregate_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals of final notes, unsorted: the aggregation step alone."""
+    lines = spread(_notes(spark, folder).select("doc_type", "landing_date", "round_weight", "first_hand_value"))
+    return aggregate_lines(final_note_lines(lines)).select("year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows")
+
+
 def final_notes_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.final_notes_monthly(_notes(spark, folder))
 
@@ -92,6 +110,12 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     return inspect.scan_csv(_note_files(spark, folder))
 
 
+def default_missing_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per note-file record, the value measure with 0.0 for files that have
+    no value column."""
+    return value_measure(_note_files(spark, folder))
+
+
 def note_files_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.note_files_monthly(_note_files(spark, folder))
 
@@ -160,6 +184,31 @@ def map_month_names(spark: SparkSession, folder: str) -> DataFrame:
     return inspect.map_month_names(_reports(spark, folder))
 
 
+def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpivoted report cells without caption rows."""
+    return report_ops.drop_header_rows(reports.report_long(_reports(spark, folder)))
+
+
+def drop_unit_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpivoted report cells without unit caption cells."""
+    return report_ops.drop_unit_cells(reports.report_long(_reports(spark, folder)))
+
+
+def drop_unknown_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpivoted report cells whose label is a month name, with the month."""
+    return report_ops.drop_unknown_months(reports.report_long(_reports(spark, folder)))
+
+
+def project_monthly_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Report monthly rows in the five shared monthly columns only."""
+    return reports.report_to_monthly(_reports(spark, folder)).drop("report_id")
+
+
+def sort_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Report monthly rows ordered by year, then month."""
+    return sort_periods(reports.report_to_monthly(_reports(spark, folder)))
+
+
 def report_to_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_to_monthly(_reports(spark, folder))
 

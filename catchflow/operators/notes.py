@@ -122,3 +122,5 @@ SELECT line_id, doc_type, reasons FROM (
   FROM landing_notes
 ) WHERE len(reasons) > 0
 """
+
+DROP_INVALID_DATES_SQL = f"SELECT * FROM landing_notes WHERE {R.utc_timestamp('landing_date')} IS NOT NULL"

@@ -98,12 +98,47 @@ def unpivot_years(records: DataFrame, keep: list[str] | None = None) -> DataFram
     return out.filter(F.col("_year_pos").isNotNull()).drop("_year_pos")
 
 
+def is_caption(month_name: Column) -> Column:
+    """True for a caption row: the trimmed label contains the header word."""
+    return F.coalesce(F.lower(month_name).contains(HEADER_ROW_WORD), F.lit(False))
+
+
+def is_unit_cell(text: Column) -> Column:
+    """True for a unit caption cell: the text contains the unit word."""
+    return F.coalesce(F.lower(text).contains(UNIT_CELL_WORD), F.lit(False))
+
+
 def is_data_cell(month_name: Column, text: Column) -> Column:
-    """False for caption rows (label containing the header word) and unit
-    cells (text containing the unit word), in any case."""
-    caption = F.coalesce(F.lower(month_name).contains(HEADER_ROW_WORD), F.lit(False))
-    unit = F.coalesce(F.lower(text).contains(UNIT_CELL_WORD), F.lit(False))
-    return ~caption & ~unit
+    """False for caption rows and unit cells, in any case."""
+    return ~is_caption(month_name) & ~is_unit_cell(text)
+
+
+def drop_header_rows(long: DataFrame) -> DataFrame:
+    """Long report cells without the caption rows."""
+    return filter_derived(long, ~is_caption(F.col("month_name")))
+
+
+def drop_unit_cells(long: DataFrame) -> DataFrame:
+    """Long report cells without unit caption cells; empty cells stay."""
+    return filter_derived(long, ~is_unit_cell(F.col("cell")))
+
+
+def drop_unknown_months(long: DataFrame) -> DataFrame:
+    """Long report cells whose label is a month name, with its ``month``."""
+    with_month = long.select("*", month_number("month_name").alias("month"))
+    return filter_derived(with_month, F.col("month").isNotNull())
+
+
+def project_monthly_contract(cells: DataFrame, weight: str, keep: list[str] | None = None) -> DataFrame:
+    """The monthly columns of report cells: weight, value 0.0 and rows 1."""
+    return cells.select(
+        *(keep or []),
+        F.col("year").cast("bigint").alias("year"),
+        F.col("month").cast("bigint").alias("month"),
+        F.col(weight).cast("double").alias("rundvekt_tonn"),
+        F.lit(0.0).alias("forstehandsverdi_nok"),
+        F.lit(1).cast("bigint").alias("rows"),
+    )
 
 
 def long_to_monthly(long: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -114,15 +149,7 @@ def long_to_monthly(long: DataFrame, keep: list[str] | None = None) -> DataFrame
     data = long.withColumn("month", month_number("month_name"))
     data = filter_derived(data, is_data_cell(F.col("month_name"), F.col("cell")) & F.col("month").isNotNull())
     data = with_number(data, "cell", "__w", LENIENT, fail="report weight")
-    weight = F.col("__w")
-    return data.select(
-        *keep,
-        F.col("year").cast("bigint").alias("year"),
-        F.col("month").cast("bigint").alias("month"),
-        weight.alias("rundvekt_tonn"),
-        F.lit(0.0).alias("forstehandsverdi_nok"),
-        F.lit(1).cast("bigint").alias("rows"),
-    )
+    return project_monthly_contract(data, "__w", keep)
 
 
 def year_cells(fields: Column | str = "fields") -> Column:

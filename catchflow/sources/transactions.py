@@ -97,3 +97,21 @@ def number_archive_records(records: DataFrame, archives_tables: DataFrame) -> Da
     offsets = counts.select("archive_id", "chunk_no", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     joined = records.join(offsets, ["archive_id", "chunk_no"])
     return joined.withColumn("record_no", F.col("record_no") + F.col("_offset")).drop("_offset")
+
+
+def value_measure(note_files: DataFrame) -> DataFrame:
+    """file_id, record_no, the bound value column (null when the file has
+    none) and ``forstehandsverdi_nok``: 0.0 throughout a file without a
+    value column, else the value under the export rule (null when
+    unreadable)."""
+    from catchflow.functions.numbers import with_number
+
+    tables = note_file_tables(note_files).withColumn("_roles", bind_roles(normalized("header")))
+    tables = tables.withColumn("value_column", F.when(F.col("_roles.value") > 0, F.try_element_at(normalized("header"), F.col("_roles.value"))))
+    recs = explode_records(tables, SEP, ["file_id", "_roles", "value_column"], "file_id")
+    cells = recs.select("file_id", "record_no", "value_column", cell("fields", F.col("_roles.value")).alias("_value"))
+    parsed = with_number(cells, "_value", "_v")
+    return parsed.select(
+        "file_id", "record_no", "value_column",
+        F.when(F.col("value_column").isNull(), F.lit(0.0)).otherwise(F.col("_v")).alias("forstehandsverdi_nok"),
+    )
