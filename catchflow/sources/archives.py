@@ -20,7 +20,6 @@ import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from catchflow.functions.stages import spread
 
@@ -238,10 +237,3 @@ def archive_chunks(
     extra = ", ".join(f"{k} {fields[k].dataType.simpleString()}" for k in keep)
     schema = CHUNKS_SCHEMA + (", " + extra if extra else "")
     return spread(archives.select("archive_id", "content", *keep)).mapInArrow(run, schema)
-
-
-def member_header_and_body(chunks: DataFrame) -> tuple:
-    """Decoded header and body text columns of :func:`archive_chunks` rows."""
-    from catchflow.sources.delimited import decode_text
-
-    return decode_text(F.col("header"), "UTF-8"), decode_text(F.col("body"), "UTF-8")
