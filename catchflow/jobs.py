@@ -86,6 +86,10 @@ def final_notes_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.final_notes_monthly(_notes(spark, folder))
 
 
+def species_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return transactions.species_monthly(_notes(spark, folder))
+
+
 def first_periods(spark: SparkSession, folder: str) -> DataFrame:
     return take_first_periods(transactions.final_notes_monthly(_notes(spark, folder)), 10)
 

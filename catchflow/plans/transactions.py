@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchflow.functions.reference_sql import monthly_from
+from catchflow.functions.reference_sql import monthly_from, strip
 from catchflow.functions.stages import spread
+from catchflow.functions.text import ustrip
 from catchflow.operators.monthly import MONTHLY_COLUMNS, monthly_transactions, sort_by_period
 from catchflow.sources.transactions import archive_records, note_file_records
 
@@ -27,6 +28,20 @@ def final_notes_monthly(lines: DataFrame) -> DataFrame:
     return sort_by_period(monthly_transactions(needed).select(*MONTHLY_COLUMNS))
 
 
+def species_monthly(lines: DataFrame) -> DataFrame:
+    """Monthly weight, value and line count of final notes per species.
+
+    Species names are trimmed and lower-cased, so ``TORSK`` and `` torsk ``
+    are one species. Species are skewed (a few make up most lines); the
+    partial aggregate in each task collapses a hot species to one row per
+    month before the shuffle, so no task receives its lines.
+    """
+    needed = spread(lines.select("species", "doc_type", "landing_date", "round_weight", "first_hand_value"))
+    named = needed.withColumn("species", F.lower(ustrip("species")))
+    totals = monthly_transactions(named, keys=["species"])
+    return totals.select("species", *MONTHLY_COLUMNS).orderBy("species", "year", "month")
+
+
 def note_files_monthly(note_files: DataFrame) -> DataFrame:
     """Monthly totals over final notes in daily note files, by period.
 
@@ -87,3 +102,7 @@ def write_transactions_monthly_year(result: DataFrame, out_root: str, year: int)
 FINAL_NOTES_MONTHLY_SQL = monthly_from("landing_notes") + 'ORDER BY "year", "month"'
 
 FIRST_PERIODS_SQL = f"SELECT * FROM ({FINAL_NOTES_MONTHLY_SQL}) ORDER BY \"year\", \"month\" LIMIT 10"
+
+SPECIES_MONTHLY_SQL = monthly_from(
+    "(SELECT lower(" + strip("species") + ") AS species, * EXCLUDE (species) FROM landing_notes)", keys="species"
+) + 'ORDER BY species, "year", "month"'

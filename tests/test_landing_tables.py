@@ -54,6 +54,8 @@ SQL_CASES = {
     "clean_numbers_lenient": note_ops.CLEAN_NUMBERS_LENIENT_SQL,
     "quarantine_invalid_notes": note_ops.QUARANTINE_INVALID_NOTES_SQL,
     "final_notes_monthly": transactions.FINAL_NOTES_MONTHLY_SQL,
+    "species_monthly": transactions.SPECIES_MONTHLY_SQL,
+    "drop_invalid_dates": note_ops.DROP_INVALID_DATES_SQL,
 }
 
 
