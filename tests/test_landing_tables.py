@@ -4,6 +4,7 @@ the same rules and against the plain-Python reference, file by file."""
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -16,7 +17,8 @@ from catchflow.plans import inspect, reports, transactions
 from catchflow.sources.tables import read_table
 from tests import plain_reference as ref
 
-SF = "sf0.01"
+# Scale of the landing tables checked; sf0.01 unless TEST_SF names another.
+SF = os.environ.get("TEST_SF", "sf0.01")
 
 
 @pytest.fixture(scope="module")
