@@ -13,8 +13,11 @@ is committed (:class:`~catchflow.sinks.versioned.VersionedTable`). So:
 * after any sequence of runs the table equals the totals over all archives
   taken, because totals are kept as exact decimals and added exactly.
 
-The new archives are found with an anti-join on archive_id against the
-archives already taken; only the new ones are unpacked.
+The new archives are found with an anti-join of the archive_id column
+alone against the archives already taken. Their ids are counted; up to
+:data:`BROADCAST_IDS` of them are broadcast to select the new archives
+without shuffling any archive bytes, beyond that a shuffled semi-join does
+the same. Only the new archives are unpacked.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ from catchflow.sources.transactions import archive_records
 
 KEYS = ("archive_year", "year", "month")
 
+# Largest id set broadcast to pick the new archives (8 bytes an id).
+BROADCAST_IDS = 2_000_000
+
 
 def archive_totals_exact(archives: DataFrame) -> DataFrame:
     """Exact monthly totals per archive year of the given archives."""
@@ -44,20 +50,23 @@ def merge_new_archives(spark: SparkSession, archives: DataFrame, table_root: str
     """
     table = VersionedTable(spark, table_root)
     current = table.latest_version()
+    ids = archives.select("archive_id")
     if current is None:
-        new = archives
-    else:
-        taken = table.read_side("archives", current)
-        new = archives.join(taken, "archive_id", "left_anti")
-    if new.select("archive_id").limit(1).count() == 0:
+        if ids.limit(1).count() == 0:
+            return None
+        added = archive_totals_exact(archives)
+        table.commit(added.coalesce(1), 1, extra={"archives": ids})
+        return 1
+    taken = table.read_side("archives", current)
+    new_ids = ids.join(taken, "archive_id", "left_anti")
+    count = new_ids.count()
+    if count == 0:
         return current
-    added = archive_totals_exact(new)
-    totals = added if current is None else merge_exact_totals(table.read(current).unionByName(added), ["archive_year"])
-    new_ids = new.select("archive_id")
-    ids = new_ids if current is None else table.read_side("archives", current).unionByName(new_ids)
-    version = 1 if current is None else current + 1
-    table.commit(totals.coalesce(1), version, extra={"archives": ids})
-    return version
+    picker = F.broadcast(new_ids) if count <= BROADCAST_IDS else new_ids
+    added = archive_totals_exact(archives.join(picker, "archive_id", "left_semi"))
+    totals = merge_exact_totals(table.read(current).unionByName(added), ["archive_year"])
+    table.commit(totals.coalesce(1), current + 1, extra={"archives": taken.unionByName(new_ids)})
+    return current + 1
 
 
 def read_merged_totals(spark: SparkSession, table_root: str) -> DataFrame:
