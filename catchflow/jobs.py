@@ -114,6 +114,10 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     return inspect.scan_csv(_note_files(spark, folder))
 
 
+def note_files_monthly_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return transactions.note_files_monthly_distinct(_note_files(spark, folder))
+
+
 def default_missing_measure(spark: SparkSession, folder: str) -> DataFrame:
     """Per note-file record, the value measure with 0.0 for files that have
     no value column."""

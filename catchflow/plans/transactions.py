@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from catchflow.functions.reference_sql import monthly_from, strip
 from catchflow.functions.stages import spread
 from catchflow.functions.text import ustrip
-from catchflow.operators.monthly import MONTHLY_COLUMNS, monthly_transactions, sort_by_period
+from catchflow.operators.monthly import (
+    MONTHLY_COLUMNS,
+    as_double_totals,
+    merge_exact_totals,
+    monthly_transactions,
+    sort_by_period,
+)
 from catchflow.sources.transactions import archive_records, note_file_records
 
 
@@ -52,6 +58,25 @@ def note_files_monthly(note_files: DataFrame) -> DataFrame:
     return sort_by_period(monthly_transactions(records).select(*MONTHLY_COLUMNS))
 
 
+def note_files_monthly_distinct(note_files: DataFrame) -> DataFrame:
+    """As :func:`note_files_monthly`, but a file delivered more than once
+    (identical bytes under another id) counts once: of each set of identical
+    files, the one with the lowest file_id is kept.
+
+    The file contents are read once. Each file row gets a SHA-256 digest;
+    totals are first taken per (file, month) with exact sums, which is small
+    (files times months); the file kept for each digest is chosen on that
+    small table, so file contents are never shuffled.
+    """
+    hashed = note_files.select("file_id", F.sha2("content", 256).alias("digest"), "content")
+    records = note_file_records(hashed, keep=["digest"], require=True)
+    per_file = monthly_transactions(records, keys=["file_id", "digest"], exact=True)
+    kept = per_file.groupBy("digest").agg(F.min("file_id").alias("file_id"))
+    distinct = per_file.join(kept, ["digest", "file_id"], "left_semi")
+    totals = as_double_totals(merge_exact_totals(distinct.drop("file_id", "digest")))
+    return sort_by_period(totals.select(*MONTHLY_COLUMNS))
+
+
 def transactions_monthly(archives: DataFrame) -> DataFrame:
     """Monthly totals per archive year over every archive's chosen member.
 

@@ -268,3 +268,12 @@ def test_publish_reports_writes_both_feeds(spark, work_dir):
     assert spark.read.parquet(f"{work_dir}/landings_no_monthly.parquet").columns == [
         "year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows"
     ]
+
+
+def test_repeated_delivery_counts_once(spark):
+    other = "Dokumenttype;Landingsdato;Rundvekt\n0;2024-02-03;1\n"
+    files = note_files(spark, TX.encode(), TX.encode(), other.encode())
+    distinct = monthly_rows(transactions.note_files_monthly_distinct(files))
+    assert distinct == [(2023, 12, -2.5, 100.0, 1), (2024, 1, 1200.5, 30500.25, 2), (2024, 2, 11.0, 0.0, 2)]
+    twice = monthly_rows(transactions.note_files_monthly(files))
+    assert twice == [(2023, 12, -5.0, 200.0, 2), (2024, 1, 2401.0, 61000.5, 4), (2024, 2, 21.0, 0.0, 3)]
