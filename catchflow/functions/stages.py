@@ -33,20 +33,26 @@ def filter_derived(df: DataFrame, condition: Column, then: list | None = None) -
     return kept.select(*(then if then is not None else df.columns))
 
 
+# Inputs read in fewer partitions than this are spread before parsing.
+SPREAD_PARTITIONS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy parsing.
-
-    An input read in fewer partitions than the cluster has cores (a small
-    table in one Parquet row group, say) is repartitioned round-robin, so
-    the parsing that follows runs on every core. Inputs with at least that
-    many partitions -- every large input -- are left as they are, so no
-    shuffle is added where the scan already gives the parallelism. Call it
-    on a scan, after selecting the needed columns: asking for the partition
-    count of a plan that already holds a shuffle would run that shuffle.
+    """Spread a small input over more cores before CPU-heavy parsing.
+
+    An input read in few partitions (a small table in one or two Parquet row
+    groups, say) is repartitioned round-robin into as many partitions as
+    there are cores, up to :data:`SPREAD_PARTITIONS`, so the parsing that
+    follows runs in parallel. An input with that many partitions already --
+    every large input -- is left as it is, so the shuffle this adds is
+    bounded by a few gigabytes of selected columns and never touches a big
+    table. Call it on a scan, after selecting the needed columns: asking
+    for the partition count of a plan that already holds a shuffle would
+    run that shuffle.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
+    if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(cores)
+    return df.repartition(target)
