@@ -87,10 +87,13 @@ def split_quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) ->
 
 # DuckDB statements of the same operators, over a view named landing_notes.
 
-FILTER_FINAL_NOTES_SQL = f"SELECT * FROM landing_notes WHERE {R.is_final('doc_type')}"
+# received_at is returned as a UTC wall time, the form Spark hands back.
+_LINES = "SELECT * REPLACE (received_at AT TIME ZONE 'UTC' AS received_at) FROM landing_notes"
+
+FILTER_FINAL_NOTES_SQL = f"{_LINES} WHERE {R.is_final('doc_type')}"
 
 PARSE_DATES_UTC_SQL = (
-    f"SELECT line_id, landing_date, timezone('UTC', {R.utc_timestamp('landing_date')}) AS landing_ts FROM landing_notes"
+    f"SELECT line_id, landing_date, {R.utc_timestamp('landing_date')} AS landing_ts FROM landing_notes"
 )
 
 ADD_PERIOD_SQL = f"""
@@ -123,4 +126,4 @@ SELECT line_id, doc_type, reasons FROM (
 ) WHERE len(reasons) > 0
 """
 
-DROP_INVALID_DATES_SQL = f"SELECT * FROM landing_notes WHERE {R.utc_timestamp('landing_date')} IS NOT NULL"
+DROP_INVALID_DATES_SQL = f"{_LINES} WHERE {R.utc_timestamp('landing_date')} IS NOT NULL"
