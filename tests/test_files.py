@@ -277,3 +277,15 @@ def test_repeated_delivery_counts_once(spark):
     assert distinct == [(2023, 12, -2.5, 100.0, 1), (2024, 1, 1200.5, 30500.25, 2), (2024, 2, 11.0, 0.0, 2)]
     twice = monthly_rows(transactions.note_files_monthly(files))
     assert twice == [(2023, 12, -5.0, 200.0, 2), (2024, 1, 2401.0, 61000.5, 4), (2024, 2, 21.0, 0.0, 3)]
+
+
+def test_rebuilding_one_year_leaves_other_years(spark, work_dir):
+    later = TX.replace("2024-", "2025-").replace("2023-12-31", "2024-12-31")
+    arch = archives(spark, (2024, zipped(("a.csv", TX.encode()))), (2025, zipped(("b.csv", later.encode()))))
+    transactions.write_transactions_monthly(transactions.transactions_monthly(arch), work_dir)
+    before = monthly_rows(spark.read.parquet(f"{work_dir}/archive_year=2025"), drop=())
+    smaller = archives(spark, (2024, zipped(("a.csv", TX.splitlines()[0].encode() + b"\n0;2024-05-05;1;1;Sei\n"))))
+    transactions.write_transactions_monthly_year(transactions.transactions_monthly_year(smaller, 2024), work_dir, 2024)
+    assert monthly_rows(spark.read.parquet(f"{work_dir}/archive_year=2024"), drop=()) == [(2024, 5, 1.0, 1.0, 1)]
+    assert monthly_rows(spark.read.parquet(f"{work_dir}/archive_year=2025"), drop=()) == before
+    assert spark.read.parquet(f"{work_dir}/archive_year=2024").columns == ["year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows"]
