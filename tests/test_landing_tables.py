@@ -1,5 +1,5 @@
 """The jobs over the landing tables, checked against DuckDB statements of
-the same rules and against the plain-Python reference, file by file."""
+the same rules and against the plain-Python statement of the rules, file by file."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from catchflow import jobs
 from catchflow.operators import notes as note_ops
 from catchflow.plans import inspect, reports, transactions
 from catchflow.sources.tables import read_table
-from tests import plain_reference as ref
+from tests import plain_rules as ref
 
 # Scale of the landing tables checked; sf0.01 unless TEST_SF names another.
 SF = os.environ.get("TEST_SF", "sf0.01")
