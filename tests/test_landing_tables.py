@@ -95,7 +95,7 @@ def close(a, b):
     )
 
 
-def test_note_files_match_plain_reference(spark, folder):
+def test_note_files_match_plain_rules(spark, folder):
     files = read_table(spark, folder, "note_files")
     want_recs = []
     for r in files.select("content").collect():
@@ -106,7 +106,7 @@ def test_note_files_match_plain_reference(spark, folder):
     assert inspect.scan_csv(files).count() == len(want_recs)
 
 
-def test_archives_match_plain_reference(spark, folder):
+def test_archives_match_plain_rules(spark, folder):
     arch = read_table(spark, folder, "landing_archives")
     want = {}
     count = 0
@@ -124,7 +124,7 @@ def test_archives_match_plain_reference(spark, folder):
 
 
 @pytest.mark.parametrize("document_filter", [None, False, True])
-def test_reports_match_plain_reference(spark, folder, document_filter):
+def test_reports_match_plain_rules(spark, folder, document_filter):
     rep = read_table(spark, folder, "landing_reports")
     feed = {None: None, False: "foreign", True: "domestic"}[document_filter]
     source = rep if feed is None else rep.filter(F.col("feed") == feed)
@@ -137,7 +137,7 @@ def test_reports_match_plain_reference(spark, folder, document_filter):
     assert got == want
 
 
-def test_report_cells_match_plain_reference(spark, folder):
+def test_report_cells_match_plain_rules(spark, folder):
     rep = read_table(spark, folder, "landing_reports")
     want = Counter()
     dialects = {}
