@@ -157,13 +157,8 @@ def column_names(header: Column | str) -> Column:
     """
     header = col_of(header)
     named = F.transform(header, lambda x, i: F.when(x == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(x))
-    deduped = F.transform(
-        named,
-        lambda x, i: F.when(
-            F.size(F.filter(F.slice(named, 1, i), lambda y: y == x)) > 0,
-            F.concat(x, F.lit("."), F.size(F.filter(F.slice(named, 1, i), lambda y: y == x)).cast("string")),
-        ).otherwise(x),
-    )
+    earlier = F.transform(named, lambda x, i: F.size(F.filter(F.slice(named, 1, i), lambda y: y == x)))
+    deduped = F.zip_with(named, earlier, lambda x, k: F.when(k > 0, F.concat(x, F.lit("."), k.cast("string"))).otherwise(x))
     return F.transform(deduped, normalize_name)
 
 
