@@ -53,3 +53,15 @@ def test_filters_do_not_repeat_parsing(spark, folder):
     # that splits records; pushed filters must not repeat it.
     assert optimized.count("regexp_extract_all") <= 12
     assert len(optimized) < 200_000
+
+
+def test_command_line_runs_a_job_and_the_merge(spark, folder, work_dir):
+    from catchflow.__main__ import JOB_NAMES, main
+    from catchflow.plans.merge import read_merged_totals
+
+    assert "final_notes_monthly" in JOB_NAMES and "publish_reports" in JOB_NAMES
+    assert main(["run", "final_notes_monthly", folder, "--out", f"{work_dir}/monthly"]) == 0
+    written = spark.read.parquet(f"{work_dir}/monthly")
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, jobs.final_notes_monthly(spark, folder).collect()))
+    assert main(["merge-archives", folder, "--table", f"{work_dir}/merged"]) == 0
+    assert read_merged_totals(spark, f"{work_dir}/merged").count() > 0
