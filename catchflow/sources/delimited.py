@@ -3,8 +3,9 @@
 The landing files arrive as bytes in table cells (one row per file), not as
 files on storage, so ``spark.read.csv`` cannot see them. Instead each file
 row is decoded with ``decode`` and cut into records and fields with Java
-regular expressions (``regexp_extract_all``), inside whole-stage code
-generation and with no Python worker. The cut follows the usual CSV rules:
+regular expressions (``regexp_extract_all``), in the JVM and with no Python
+worker (the higher-order array functions used are evaluated interpreted
+within the generated stage). The cut follows the usual CSV rules:
 
 * fields may be quoted with ``"``; a doubled quote inside stands for one
   quote; a quoted field may hold separators and line breaks;
