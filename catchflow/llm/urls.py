@@ -50,7 +50,7 @@ def address_parts(url: Column) -> Column:
     host, path = host_and_path(url)
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
     kinds = {
-        "host": F.split(host, r"\."), "word": F.split(host, r"[.\-_0-9]+"), "path": F.split(F.lower(path), r"[/.]+"),
+        "host": F.array_union(F.split(host, r"\."), F.split(host, r"[.\-_0-9]+")), "path": F.split(F.lower(path), r"[/.]+"),
         "query": F.transform(F.split(query, "&"), lambda q: F.substring_index(q, "=", 1)),
     }
     parts = [
