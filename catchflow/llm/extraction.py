@@ -21,6 +21,7 @@ from catchflow.llm.words import slices
 #: A template's subtree is on at least so many pages of a host, and so large a
 #: share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.5
+SHARES = 64
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -42,7 +43,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     templates = common.where(F.col("count") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(
         F.collect_list("subtree").alias("templates")
     )
-    found = sited.join(templates, "host", "left").select("page_id", "url", _main_text("html", "templates").alias("text"))
+    # A host can have very many pages: they are spread over SHARES, and its few
+    # templates go to each.
+    templates = templates.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int")
+    found = sited.withColumn("share", share).join(templates, ["host", "share"], "left").select("page_id", "url", _main_text("html", "templates").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
