@@ -131,8 +131,9 @@ def learn_languages(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGU
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     shares = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    # The model has a column per language anyway, so their table is small.
     counts = (
-        labelled.join(shares, "lang").where(drawn).select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
+        labelled.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
     )
     return LanguageModel.from_counts(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
 
