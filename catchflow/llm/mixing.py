@@ -51,9 +51,11 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most_repeats: flo
     return sources.select("source", "source_size", F.least(F.col("weight") * level, limit).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: tuple = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 7, into: str = "mix"
+) -> DataFrame:
     """``docs`` (with source, text and any other columns) with a struct column
-    ``mix``: size, source_size, target, copies.
+    named ``into``: size, source_size, target, copies.
 
     Size is the number of words; null texts have none. copies says how often
     the mix takes the document, never more than ``most_repeats`` times. The
@@ -84,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most_repeats: int = M
     starts = _joined(starts, chosen, ["source"]).select("source", "__block", F.struct("before", "source_size", "target", "offset").alias("__start"))
     copies = F.least(_copies(F.col("__start.offset"), "__start."), F.lit(most_repeats))
     mix = F.struct(F.col("__own.size").alias("size"), "__start.source_size", "__start.target", copies.alias("copies"))
-    return _placed(sized, starts).select(*docs.columns, mix.alias("mix"))
+    return _placed(sized, starts).select(*docs.columns, mix.alias(into))
 
 
 def _placed(rows: DataFrame, starts: DataFrame) -> DataFrame:

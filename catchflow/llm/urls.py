@@ -53,10 +53,11 @@ def address_parts(url: Column) -> Column:
         "host": F.array_union(F.split(host, r"\."), F.split(host, r"[.\-_0-9]+")), "path": F.split(F.lower(path), r"[/.]+"),
         "query": F.transform(F.split(query, "&"), lambda q: F.substring_index(q, "=", 1)),
     }
-    parts = [
-        F.transform(F.filter(values, lambda v: ~v.rlike(r"\A[0-9]*\z")), lambda v, kind=kind: F.concat(F.lit(f"{kind}:"), v))
-        for kind, values in kinds.items()
-    ]
+
+    def named(kind: str, values: Column) -> Column:
+        return F.transform(F.filter(values, lambda v: ~v.rlike(r"\A[0-9]*\z")), lambda v: F.concat(F.lit(f"{kind}:"), v))
+
+    parts = [named(kind, values) for kind, values in kinds.items()]
     return F.coalesce(F.array_distinct(F.concat(*parts)), F.array().cast("array<string>"))
 
 
