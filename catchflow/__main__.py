@@ -1,11 +1,14 @@
 """Command-line runner.
 
-    python -m catchflow run JOB FOLDER [--out PATH] [--format parquet|csv] [--show N]
+    python -m catchflow run JOB FOLDER [--out PATH] [--format parquet|csv] [--show N] [--publish PATH]
+    python -m catchflow import-files KIND PATH FOLDER
     python -m catchflow merge-archives FOLDER --table PATH
     python -m catchflow stream {notes,note-files,reports} --incoming PATH --table PATH --checkpoint PATH [--once]
 
 ``run`` executes one job of :mod:`catchflow.jobs` over the landing tables in
-FOLDER and writes its result (or shows its first rows). ``merge-archives``
+FOLDER and writes its result (or shows its first rows); jobs that publish
+files do so at ``--publish``. ``import-files`` reads raw note files, archives
+or reports below PATH into their landing table in FOLDER. ``merge-archives``
 merges the archives of FOLDER not yet taken into the upsert table at
 ``--table``. ``stream`` starts a streaming job over table rows arriving as
 Parquet files in ``--incoming``; with ``--once`` it processes what is there
@@ -22,6 +25,7 @@ from pyspark.sql import SparkSession
 from catchflow import jobs
 from catchflow.plans.merge import merge_new_archives
 from catchflow.sinks.files import write_csv, write_parquet
+from catchflow.sources.files import FILE_TABLES, read_files
 from catchflow.sources.tables import read_table
 
 JOB_NAMES = sorted(
@@ -40,6 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="write the result here instead of showing it")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--publish", help="where a publishing job writes; earlier output there is replaced")
+    load = sub.add_parser("import-files", help="read raw files into a landing table")
+    load.add_argument("kind", choices=sorted(FILE_TABLES))
+    load.add_argument("path")
+    load.add_argument("folder")
     merge = sub.add_parser("merge-archives", help="merge new archives into an upsert table")
     merge.add_argument("folder")
     merge.add_argument("--table", required=True)
@@ -72,13 +81,18 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"catchflow {args.command}").getOrCreate()
     if args.command == "run":
-        result = getattr(jobs, args.job)(spark, args.folder)
+        job = getattr(jobs, args.job)
+        if args.publish and "out" not in pyinspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} publishes nothing; use --out")
+        result = job(spark, args.folder, **({"out": args.publish} if args.publish else {}))
         if args.out is None:
             result.show(args.show, truncate=False)
         elif args.format == "csv":
             write_csv(result, args.out)
         else:
             write_parquet(result, args.out)
+    elif args.command == "import-files":
+        write_parquet(read_files(spark, args.path, args.kind), f"{args.folder.rstrip('/')}/{args.kind}.parquet")
     elif args.command == "merge-archives":
         version = merge_new_archives(spark, read_table(spark, args.folder, "landing_archives"), args.table)
         print(f"merged table at version {version}")

@@ -10,7 +10,8 @@ exponent and a finite value.
 
 * ``<out>`` -- the number as a double, null when invalid;
 * ``<out>_exact`` -- the number rounded to six decimals as
-  ``decimal(28,6)``, for sums that do not depend on partitioning;
+  ``decimal(28,6)``, for sums that do not depend on partitioning; null for
+  the rare number from 1e22 that does not fit;
 * ``<out>_valid`` -- whether the text was readable.
 
 It works in three projections (cleaned text, then both casts, then the
@@ -27,6 +28,7 @@ from catchflow.functions.vocabulary import NUMBER_PATTERN, ZERO_PLACEHOLDERS
 
 EXACT_TYPE = "decimal(28,6)"
 SUM_TYPE = "decimal(38,6)"
+AMOUNT_TYPE = f"struct<exact: {EXACT_TYPE}, large: double>"
 BASIC, LENIENT = "basic", "lenient"
 
 
@@ -34,8 +36,9 @@ def with_number(df: DataFrame, text: str, out: str, rule: str = BASIC, fail: str
     """Add ``out``, ``out_exact`` and ``out_valid`` for the number text in
     column ``text`` under ``rule`` (``basic`` or ``lenient``).
 
-    With ``fail`` (a description of the number), add only ``out``: the
-    exact value for the export rule or the double for the report rule,
+    With ``fail`` (a description of the number), add only ``out``: an amount
+    (the exact value, or else the double) for the export rule or the double
+    for the report rule,
     failing the job on unreadable text when the value is used.
     """
     c, z, d, e, t = (f"__{out}_{k}" for k in ("c", "z", "d", "e", "t"))
@@ -51,12 +54,14 @@ def with_number(df: DataFrame, text: str, out: str, rule: str = BASIC, fail: str
         )
     shaped = F.col(c).rlike(NUMBER_PATTERN)
     staged = staged.select(*base, z, F.when(shaped, F.col(c).try_cast("double")).alias(d), F.when(shaped, F.col(c).try_cast(EXACT_TYPE)).alias(e))
-    finite = F.col(d).isNotNull() & (F.abs(F.col(d)) < F.lit(float("inf"))) & F.col(e).isNotNull()
+    finite = F.col(d).isNotNull() & (F.abs(F.col(d)) < F.lit(float("inf")))
     valid = F.col(z) | finite
     value = F.when(F.col(z), F.lit(0.0)).when(finite, F.col(d))
     exact = F.when(F.col(z), F.lit(0).cast(EXACT_TYPE)).when(finite, F.col(e))
     if fail is not None:
-        chosen, type_ = (exact, EXACT_TYPE) if rule == BASIC else (value, "double")
+        # Numbers beyond the exact type are carried as doubles beside it.
+        amount = F.struct(exact.alias("exact"), F.when(exact.isNull(), value).alias("large"))
+        chosen, type_ = (amount, AMOUNT_TYPE) if rule == BASIC else (value, "double")
         return staged.select(*base, or_fail(chosen, valid, text, fail, type_).alias(out))
     return staged.select(*base, value.alias(out), exact.alias(f"{out}_exact"), valid.alias(f"{out}_valid"))
 

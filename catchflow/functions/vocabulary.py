@@ -51,8 +51,7 @@ ZERO_PLACEHOLDERS = ("", "-", ".")
 
 # A cleaned number: optional sign, digits with an optional point, optional
 # exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Encodings and separators tried for report files, in priority order.
-REPORT_ENCODINGS = ("UTF-8", "UTF-16", "ISO-8859-1")
+# Separators tried for report files, in priority order.
 REPORT_SEPARATORS = (";", ",", "\t")

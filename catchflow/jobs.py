@@ -2,8 +2,9 @@
 tables (``<folder>/<table>.parquet``) and returns a DataFrame.
 
 Jobs that publish files write them under a fresh folder inside the cluster's
-shared checkpoint folder (``spark.checkpoint.dir``) and return what they
-wrote, read back.
+shared checkpoint folder (``spark.checkpoint.dir``), or at ``out`` if given,
+where they replace what an earlier run published, and return what they wrote,
+read back.
 """
 
 from __future__ import annotations
@@ -94,15 +95,15 @@ def first_periods(spark: SparkSession, folder: str) -> DataFrame:
     return take_first_periods(transactions.final_notes_monthly(_notes(spark, folder)), 10)
 
 
-def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{new_work_folder(spark, 'monthly-parquet')}/monthly.parquet"
+def sink_parquet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    path = out or f"{new_work_folder(spark, 'monthly-parquet')}/monthly.parquet"
     monthly = transactions.final_notes_monthly(_notes(spark, folder))
     write_parquet(monthly, path)
     return read_parquet(spark, path)
 
 
-def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{new_work_folder(spark, 'monthly-csv')}/monthly.csv"
+def sink_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    path = out or f"{new_work_folder(spark, 'monthly-csv')}/monthly.csv"
     monthly = transactions.final_notes_monthly(_notes(spark, folder))
     write_csv(monthly, path)
     return read_csv(spark, path)
@@ -146,21 +147,22 @@ def preview_scan(spark: SparkSession, folder: str) -> DataFrame:
     return inspect.preview_scan(_archives(spark, folder))
 
 
-def transactions_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def transactions_monthly(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes one Parquet output per archive year and returns the totals."""
-    out = new_work_folder(spark, "transactions-monthly")
+    out = out or new_work_folder(spark, "transactions-monthly")
     result = transactions.transactions_monthly(_archives(spark, folder))
     transactions.write_transactions_monthly(result, out)
-    written = read_parquet(spark, out).select(
+    # With its schema given, an output without any rows can be read as well.
+    written = spark.read.schema(result.schema).parquet(out).select(
         F.col("archive_year").cast("bigint"), "year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows"
     )
     take_first_periods(written.drop("archive_year"), 10).show()
     return written
 
 
-def transactions_monthly_year(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+def transactions_monthly_year(spark: SparkSession, folder: str, year: int = 2024, out: str | None = None) -> DataFrame:
     """Rebuilds the output of one export year and returns it."""
-    out = new_work_folder(spark, "transactions-monthly")
+    out = out or new_work_folder(spark, "transactions-monthly")
     result = transactions.transactions_monthly_year(_archives(spark, folder), year)
     transactions.write_transactions_monthly_year(result, out, year)
     return read_parquet(spark, f"{out}/archive_year={year}")
@@ -229,8 +231,8 @@ def foreign_report_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.foreign_report_monthly(_reports(spark, folder))
 
 
-def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.publish_reports(_reports(spark, folder), new_work_folder(spark, "reports"))
+def publish_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return reports.publish_reports(_reports(spark, folder), out or new_work_folder(spark, "reports"))
 
 
 def validate_report_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.functions.dates import with_period
@@ -29,7 +29,7 @@ def final_note_lines(df: DataFrame, doc_type: str = "doc_type", landing_date: st
 
 
 def with_exact_amount(df: DataFrame, text: str, out: str, what: str) -> DataFrame:
-    """Add ``out``: the exact value of export number text in ``text``;
+    """Add ``out``: the amount that export number text in ``text`` gives;
     unreadable text fails the job when the value is used."""
     return with_number(df, text, out, fail=what)
 
@@ -46,27 +46,37 @@ def aggregate_monthly(
     ``rundvekt_tonn`` and ``forstehandsverdi_nok`` are the sums of the parsed
     weight and value text (0.0 without a value column); ``rows`` counts
     lines. A line whose number text cannot be read fails the job. With
-    ``exact`` the sums stay ``decimal(38,6)``, for totals that are merged
-    again later (see :func:`as_double_totals`).
+    ``exact`` the sums stay amounts, for totals that are merged again later (see :func:`as_double_totals`).
     """
     amounts = with_exact_amount(lines.select(*keys, "year", "month", weight, *([value] if value else [])), weight, "__w", "weight")
     if value:
         amounts = with_exact_amount(amounts, value, "__v", "value")
     else:
-        amounts = amounts.select("*", F.lit(0).cast(EXACT_TYPE).alias("__v"))
-    out = "decimal(38,6)" if exact else "double"
-    return amounts.groupBy(*keys, "year", "month").agg(
-        F.sum("__w").cast(SUM_TYPE).cast(out).alias("rundvekt_tonn"),
-        F.sum("__v").cast(SUM_TYPE).cast(out).alias("forstehandsverdi_nok"),
+        none = F.struct(F.lit(0).cast(EXACT_TYPE).alias("exact"), F.lit(None).cast("double").alias("large"))
+        amounts = amounts.select("*", none.alias("__v"))
+    totals = amounts.groupBy(*keys, "year", "month").agg(
+        sum_amounts("__w").alias("rundvekt_tonn"),
+        sum_amounts("__v").alias("forstehandsverdi_nok"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
     )
+    return totals if exact else as_double_totals(totals, keys)
+
+
+def sum_amounts(amount: str) -> Column:
+    """The sum of amounts, again as an amount."""
+    return F.struct(F.sum(f"{amount}.exact").cast(SUM_TYPE).alias("exact"), F.sum(f"{amount}.large").alias("large"))
+
+
+def _as_double(amount: str) -> Column:
+    exact, large = F.col(f"{amount}.exact").cast("double"), F.col(f"{amount}.large")
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large).alias(amount)
 
 
 def merge_exact_totals(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add up exact totals that share (keys, year, month)."""
     return totals.groupBy(*keys, "year", "month").agg(
-        F.sum("rundvekt_tonn").cast(SUM_TYPE).alias("rundvekt_tonn"),
-        F.sum("forstehandsverdi_nok").cast(SUM_TYPE).alias("forstehandsverdi_nok"),
+        sum_amounts("rundvekt_tonn").alias("rundvekt_tonn"),
+        sum_amounts("forstehandsverdi_nok").alias("forstehandsverdi_nok"),
         F.sum("rows").cast("bigint").alias("rows"),
     )
 
@@ -75,8 +85,8 @@ def as_double_totals(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Exact totals in the published form: sums as doubles."""
     return totals.select(
         *keys, "year", "month",
-        F.col("rundvekt_tonn").cast("double").alias("rundvekt_tonn"),
-        F.col("forstehandsverdi_nok").cast("double").alias("forstehandsverdi_nok"),
+        _as_double("rundvekt_tonn"),
+        _as_double("forstehandsverdi_nok"),
         "rows",
     )
 

@@ -46,9 +46,12 @@ def with_report_columns(tables: DataFrame, strict: bool = True) -> DataFrame:
         return out
     no_label = F.concat(F.lit("no month-label column in report "), F.col("report_id").cast("string"))
     no_years = F.concat(F.lit("no year columns in report "), F.col("report_id").cast("string"))
+    twice = F.concat(F.lit("two columns name the same year in report "), F.col("report_id").cast("string"))
+    distinct = F.array_distinct(F.transform("years", lambda y: y["year"]))
     checked = (
         F.when(F.col("label_pos") == 0, F.raise_error(no_label).cast("int"))
         .when(F.size("years") == 0, F.raise_error(no_years).cast("int"))
+        .when(F.size(distinct) < F.size("years"), F.raise_error(twice).cast("int"))
         .otherwise(F.col("label_pos"))
     )
     return out.withColumn("label_pos", checked)

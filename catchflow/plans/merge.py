@@ -35,10 +35,11 @@ KEYS = ("archive_year", "year", "month")
 BROADCAST_IDS = 2_000_000
 
 
-def archive_totals_exact(archives: DataFrame) -> DataFrame:
-    """Exact monthly totals per archive year of the given archives."""
+def archive_totals_exact(archives: DataFrame, scan: bool = True) -> DataFrame:
+    """Exact monthly totals per archive year of the given archives; ``scan``
+    says that they are read straight from a table."""
     typed = archives.withColumn("archive_year", F.col("archive_year").cast("bigint"))
-    records = archive_records(typed, keep=["archive_year"], require=True)
+    records = archive_records(typed, keep=["archive_year"], require=True, scan=scan)
     return monthly_transactions(records, keys=["archive_year"], exact=True)
 
 
@@ -63,7 +64,7 @@ def merge_new_archives(spark: SparkSession, archives: DataFrame, table_root: str
     if count == 0:
         return current
     picker = F.broadcast(new_ids) if count <= BROADCAST_IDS else new_ids
-    added = archive_totals_exact(archives.join(picker, "archive_id", "left_semi"))
+    added = archive_totals_exact(archives.join(picker, "archive_id", "left_semi"), scan=False)
     totals = merge_exact_totals(table.read(current).unionByName(added), ["archive_year"])
     table.commit(totals.coalesce(1), current + 1, extra={"archives": taken.unionByName(new_ids)})
     return current + 1

@@ -71,9 +71,10 @@ def note_files_monthly_distinct(note_files: DataFrame) -> DataFrame:
     hashed = note_files.select("file_id", F.sha2("content", 256).alias("digest"), "content")
     records = note_file_records(hashed, keep=["digest"], require=True)
     per_file = monthly_transactions(records, keys=["file_id", "digest"], exact=True)
-    kept = per_file.groupBy("digest").agg(F.min("file_id").alias("file_id"))
-    distinct = per_file.join(kept, ["digest", "file_id"], "left_semi")
-    totals = as_double_totals(merge_exact_totals(distinct.drop("file_id", "digest")))
+    # Identical files have the same months, so the lowest id can be taken in each.
+    columns = [c for c in per_file.columns if c not in ("digest", "file_id", "year", "month")]
+    kept = per_file.groupBy("digest", "year", "month").agg(F.min_by(F.struct(*columns), "file_id").alias("kept"))
+    totals = as_double_totals(merge_exact_totals(kept.select("year", "month", "kept.*")))
     return sort_by_period(totals.select(*MONTHLY_COLUMNS))
 
 

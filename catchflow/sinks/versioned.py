@@ -8,6 +8,10 @@ written; a run that stops before that leaves nothing visible, and its rerun
 overwrites the half-written snapshot. Readers take the highest committed
 version. Only DataFrame reads and writes are used, so any storage Spark can
 write to works. One writer at a time is assumed.
+
+Snapshots and log entries take turns in SLOTS places, so the table stays
+small over any number of commits. What was read of a version must be used
+before SLOTS - 1 later ones are committed.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+SLOTS = 8
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -29,12 +36,14 @@ class VersionedTable:
         return f"{self.root}/_commits"
 
     def _snapshot(self, version: int) -> str:
-        return f"{self.root}/snapshots/v={version}"
+        return f"{self.root}/snapshots/v={version % SLOTS}"
 
     def versions(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._log)
-        except AnalysisException:
+            return self.spark.read.schema("version bigint, slot int").parquet(self._log)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_version(self, below: int | None = None) -> int | None:
@@ -59,7 +68,7 @@ class VersionedTable:
         for name, side in (extra or {}).items():
             side.write.mode("overwrite").parquet(f"{self._snapshot(version)}_{name}")
         marker = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"))
-        marker.write.mode("append").parquet(self._log)
+        marker.write.mode("overwrite").parquet(f"{self._log}/slot={version % SLOTS}")
 
     def read_side(self, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self._snapshot(version)}_{name}")

@@ -94,24 +94,13 @@ def clean_records(raw: Column | str, sep: Column | str = ";") -> Column:
     return _by_sep(sep, lambda s: F.filter(recs, lambda r: ~r.rlike(_blank_re(s))))
 
 
-def records_cover(raw: Column | str, text: Column | str) -> Column:
-    """True when the record matches cover the text end to end, which fails
-    only with broken quoting."""
-    covered = F.aggregate(col_of(raw), F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r) + 1) - 1
-    return covered == F.length(col_of(text))
-
-
-def with_records(df: DataFrame, text: str, sep: Column | str, out: str, check: bool = True) -> DataFrame:
+def with_records(df: DataFrame, text: str, sep: Column | str, out: str) -> DataFrame:
     """Add ``out``: the records of the text in column ``text`` as an array,
-    CR stripped and blank records dropped. With ``check``, text whose quoting
-    is broken fails the job."""
+    CR stripped and blank records dropped. A quote that is never closed is an
+    ordinary character."""
     raw = f"__{out}_raw"
     staged = df.withColumn(raw, raw_records(text, sep))
-    recs = clean_records(raw, sep)
-    if check:
-        message = F.lit("delimited text has an unterminated quote")
-        recs = F.when(records_cover(raw, text), recs).otherwise(F.raise_error(message).cast("array<string>"))
-    return staged.withColumn(out, recs).drop(raw)
+    return staged.withColumn(out, clean_records(raw, sep)).drop(raw)
 
 
 def unquote(field: Column) -> Column:

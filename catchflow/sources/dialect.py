@@ -24,13 +24,22 @@ from catchflow.functions.vocabulary import REPORT_SEPARATORS
 from catchflow.sources.delimited import decode_text, first_record, split_fields
 
 
+def _utf16(unit: str) -> str:
+    """Whole text of 16-bit units in hex; ``unit`` places the high byte."""
+    plain, high, low = (unit.format(h) for h in ("(?:[^D].|D[0-7])", "D[89AB]", "D[C-F]"))
+    return rf"\A(?:{plain}|{high}{low})*+\z"
+
+
 def detect_encoding(content: Column | str) -> Column:
     content = col_of(content)
     bom16 = F.hex(F.substring(content, 1, 2)).isin("FFFE", "FEFF")
-    even = (F.octet_length(content) % 2) == 0
+    # Surrogates must come in pairs; the first byte tells which half of a unit
+    # comes first.
+    units = F.when(F.hex(F.substring(content, 1, 1)) == "FF", F.hex(content).rlike(_utf16("..{}"))).otherwise(
+        F.hex(content).rlike(_utf16("{}..")))
     return (
         F.when(F.is_valid_utf8(content), F.lit("UTF-8"))
-        .when(bom16 & even, F.lit("UTF-16"))
+        .when(bom16 & units, F.lit("UTF-16"))
         .otherwise(F.lit("ISO-8859-1"))
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.functions.numbers import with_number
@@ -29,13 +29,13 @@ def note_file_tables(note_files: DataFrame, keep: Sequence[str] = ()) -> DataFra
 
 
 def archive_tables(archives: DataFrame, keep: Sequence[str] = (), chunk_bytes: int = DEFAULT_CHUNK_BYTES,
-                   head_records: int | None = None, header_only: bool = False, require_member: bool = True) -> DataFrame:
+                   head_records: int | None = None, header_only: bool = False, require_member: bool = True, scan: bool = True) -> DataFrame:
     """One row per chunk of each archive's chosen member: archive_id, member,
-    chunk_no, keep, header fields and data records of the chunk."""
+    chunk_no, first_record, keep, header fields and data records of the chunk."""
     chunks = archive_chunks(archives, chunk_bytes=chunk_bytes, head_records=head_records, header_only=header_only,
-                            require_member=require_member, keep=tuple(keep))
+                            require_member=require_member, keep=tuple(keep), scan=scan)
     staged = chunks.select(
-        "archive_id", "member", "chunk_no", *keep,
+        "archive_id", "member", "chunk_no", "first_record", *keep,
         first_record(decode_text("header", "UTF-8"), SEP).alias("__head"),
         decode_text("body", "UTF-8").alias("__body"),
     )
@@ -44,7 +44,7 @@ def archive_tables(archives: DataFrame, keep: Sequence[str] = (), chunk_bytes: i
     else:
         staged = with_records(staged, "__body", SEP, "__recs")
     return staged.select(
-        "archive_id", "member", "chunk_no", *keep,
+        "archive_id", "member", "chunk_no", "first_record", *keep,
         F.when(F.col("__head").isNotNull(), split_fields(F.col("__head"), SEP)).alias("header"),
         F.coalesce(F.col("__recs"), F.array().cast("array<string>")).alias("body"),
     )
@@ -77,26 +77,12 @@ def note_file_records(note_files: DataFrame, keep: Sequence[str] = (), require:
 
 
 def archive_records(archives: DataFrame, keep: Sequence[str] = (), require: bool = False,
-                    chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """archive_id, chunk_no, keep, record_no within the chunk and the four
-    bound cells of every archive's chosen member."""
-    tables = archive_tables(archives, list(keep), chunk_bytes=chunk_bytes)
-    return bound_records(tables, "archive_id", ["chunk_no", *keep], require)
-
-
-def number_archive_records(records: DataFrame, archives_tables: DataFrame) -> DataFrame:
-    """Turn chunk-local record numbers into 1-based positions in the member.
-
-    The records per chunk are counted on the (small) chunk table, summed
-    over earlier chunks with a window per archive, and joined back by
-    (archive_id, chunk_no). Members of one chunk, the usual case, get
-    offset 0.
-    """
-    counts = archives_tables.select("archive_id", "chunk_no", F.size("body").cast("bigint").alias("_n"))
-    w = Window.partitionBy("archive_id").orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("archive_id", "chunk_no", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    joined = records.join(offsets, ["archive_id", "chunk_no"])
-    return joined.withColumn("record_no", F.col("record_no") + F.col("_offset")).drop("_offset")
+                    chunk_bytes: int = DEFAULT_CHUNK_BYTES, scan: bool = True) -> DataFrame:
+    """archive_id, keep, record_no (1-based in the member) and the four bound
+    cells of every archive's chosen member."""
+    tables = archive_tables(archives, list(keep), chunk_bytes=chunk_bytes, scan=scan)
+    records = bound_records(tables, "archive_id", ["first_record", *keep], require)
+    return records.withColumn("record_no", F.col("record_no") + F.col("first_record")).drop("first_record")
 
 
 def value_measure(note_files: DataFrame) -> DataFrame:

@@ -168,14 +168,14 @@ def test_archive_in_small_chunks_matches_one_chunk(spark):
     text = "Dokumenttype;Landingsdato;Rundvekt;Merknad;Art\n" + lines
     arch = archives(spark, (2024, zipped(("data.csv", text.encode()))))
     from catchflow.operators.monthly import monthly_transactions
-    from catchflow.sources.transactions import archive_records, archive_tables, bound_records, number_archive_records
+    from catchflow.sources.transactions import archive_records, archive_tables
 
     whole = sorted(tuple(r) for r in monthly_transactions(archive_records(arch)).collect())
     small = sorted(tuple(r) for r in monthly_transactions(archive_records(arch, chunk_bytes=512)).collect())
     assert whole == small and sum(r[-1] for r in whole) == 200
     tables = archive_tables(arch, chunk_bytes=512)
     assert tables.count() > 5
-    numbered = number_archive_records(bound_records(tables, "archive_id", ["chunk_no"]), tables)
+    numbered = archive_records(arch, chunk_bytes=512)
     assert sorted(r.record_no for r in numbered.collect()) == list(range(1, 201))
 
 
