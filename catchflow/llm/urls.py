@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK, ALLOW = "block", "allow"
-#: A mined rule holds for at least this share of the labelled addresses, and so
-#: surely means a bad page.
-LEAST_SUPPORT, LEAST_CONFIDENCE = 0.0005, 0.8
+#: A mined rule is backed by at least this share of the labelled addresses, and
+#: by so many of them, and so surely means a bad page.
+LEAST_SUPPORT, LEAST_PAGES, LEAST_CONFIDENCE = 0.0005, 20, 0.8
 _BAD = "is bad"
 
 
@@ -67,9 +67,10 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
     parts to another rule are left out."""
     items = address_parts(F.col("url"))
     baskets = labelled.where("bad is not null").select(F.when(F.col("bad"), F.array_append(items, F.lit(_BAD))).otherwise(items).alias("items"))
-    if baskets.isEmpty():
+    labels = baskets.count()
+    if not labels:
         return labelled.sparkSession.createDataFrame([], "parts array<string>, confidence double")
-    rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
+    rules = FPGrowth(itemsCol="items", minSupport=min(1.0, max(support, LEAST_PAGES / labels)), minConfidence=confidence).fit(baskets).associationRules
     rules = rules.where(F.col("consequent")[0] == _BAD).select(F.array_sort("antecedent").alias("parts"), "confidence").checkpoint()
     # A rule is superfluous if leaving out one part gives another rule.
     shorter = rules.select("parts", F.explode("parts").alias("part")).select("parts", F.array_remove("parts", F.col("part")).alias("less"))
