@@ -67,8 +67,13 @@ def clean_numbers_lenient(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the quarantine and clean tables, returns the failing lines."""
     out = new_work_folder(spark, "quarantine")
-    note_ops.split_quarantine(_notes(spark, folder), f"{out}/quarantine", f"{out}/clean")
-    return read_parquet(spark, f"{out}/quarantine").select("line_id", "doc_type", "reasons")
+    failed, _ = note_ops.split_quarantine(_notes(spark, folder), out)
+    return failed.select("line_id", "doc_type", "reasons")
+
+
+def late_lines_report(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Per landing month, the share of final-note lines received late."""
+    return note_ops.late_lines_report(_notes(spark, folder), days)
 
 
 def drop_invalid_dates(spark: SparkSession, folder: str) -> DataFrame:

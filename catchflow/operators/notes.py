@@ -72,17 +72,31 @@ def quarantine_invalid_notes(lines: DataFrame) -> DataFrame:
     return filter_derived(checked, F.size("reasons") > 0).select("line_id", "doc_type", "reasons")
 
 
-def split_quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) -> None:
-    """Write failing lines (all columns plus reasons) and the other lines
-    (unchanged) to two Parquet tables.
-
-    Each table is written by its own filtered job over the same plan; the
-    checks are cheap native expressions, so running them twice costs less
-    than caching the whole table.
+def split_quarantine(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write every line once, to ``path``, under ``outcome=failed`` (all columns
+    plus reasons) or ``outcome=clean``; returns both tables read back, the
+    clean lines with the columns of ``lines``."""
+    failed = F.when(F.size("reasons") > 0, "failed").otherwise("clean")
+    checked = check_reasons(spread(lines)).withColumn("outcome", failed)
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = lines.sparkSession.read.schema(checked.schema).parquet(path)
+    return written.where("outcome = 'failed'").drop("outcome"), written.where("outcome = 'clean'").select(*lines.columns)
+
+
+def late_lines_report(lines: DataFrame, days: int = 30) -> DataFrame:
+    """Per landing month, the final-note lines, those received more than
+    ``days`` times 24 hours after landing, and their share.
+
+    Months without late lines stay. Only the month's two counts are shuffled.
     """
-    checked = check_reasons(spread(lines))
-    filter_derived(checked, F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    filter_derived(checked, F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
+    needed = spread(lines.select("doc_type", "landing_date", "received_at"))
+    dated = with_utc_wall_time(filter_final_notes(needed), "landing_date", "__utc")
+    dated = filter_derived(dated, F.col("__utc").isNotNull())
+    late = F.col("received_at") > F.timestamp_add("HOUR", F.lit(24 * days), utc_instant("__utc"))
+    counts = dated.groupBy(F.year("__utc").cast("bigint").alias("year"), F.month("__utc").cast("bigint").alias("month")).agg(
+        F.count("*").alias("rows"), F.count_if(late).alias("late_rows")
+    )
+    return counts.withColumn("late_share", F.col("late_rows") / F.col("rows"))
 
 
 # DuckDB statements of the same operators, over a view named landing_notes.
@@ -127,3 +141,13 @@ SELECT line_id, doc_type, reasons FROM (
 """
 
 DROP_INVALID_DATES_SQL = f"{_LINES} WHERE {R.utc_timestamp('landing_date')} IS NOT NULL"
+
+# With the default of 30 days.
+LATE_LINES_REPORT_SQL = f"""
+SELECT CAST(year(t) AS BIGINT) AS "year", CAST(month(t) AS BIGINT) AS "month", count(*) AS rows,
+       count(*) FILTER (received > t + INTERVAL 720 HOUR) AS late_rows,
+       count(*) FILTER (received > t + INTERVAL 720 HOUR) / count(*) AS late_share
+FROM (SELECT {R.utc_timestamp('landing_date')} AS t, received_at AT TIME ZONE 'UTC' AS received
+      FROM landing_notes WHERE {R.is_final('doc_type')})
+WHERE t IS NOT NULL GROUP BY ALL
+"""

@@ -57,6 +57,7 @@ SQL_CASES = {
     "quarantine_invalid_notes": note_ops.QUARANTINE_INVALID_NOTES_SQL,
     "final_notes_monthly": transactions.FINAL_NOTES_MONTHLY_SQL,
     "species_monthly": transactions.SPECIES_MONTHLY_SQL,
+    "late_lines_report": note_ops.LATE_LINES_REPORT_SQL,
     "drop_invalid_dates": note_ops.DROP_INVALID_DATES_SQL,
 }
 

@@ -9,6 +9,7 @@ import pytest
 
 from catchflow import jobs
 from catchflow.operators.monthly import monthly_transactions
+from catchflow.operators.notes import split_quarantine
 from catchflow.operators.reports import drop_header_rows, drop_unit_cells, drop_unknown_months
 from catchflow.plans import inspect, reports, transactions
 from catchflow.sinks.versioned import SLOTS, VersionedTable
@@ -118,6 +119,15 @@ def test_publishing_twice_leaves_the_second_result(spark, data_root, work_dir):
         assert periods and periods == sorted(periods)
 
 
+def test_quarantine_and_clean_table_make_up_the_input(spark, data_root, work_dir):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/landing_notes.parquet")
+    failed, clean = split_quarantine(lines, f"{work_dir}/checked")
+    assert failed.columns == [*lines.columns, "reasons"] and clean.columns == lines.columns
+    assert failed.where("size(reasons) = 0").count() == 0 < failed.count()
+    both = failed.drop("reasons").unionAll(clean)
+    assert both.exceptAll(lines).count() == lines.exceptAll(both).count() == 0
+
+
 def test_archives_without_a_kept_record_give_no_rows(spark, work_dir):
     arch = archive(spark, ("a.csv", HEAD + "5;2024-01-01;1;1;\n"))
     arch.write.parquet(f"{work_dir}/landing_archives.parquet")

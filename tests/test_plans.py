@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from catchflow.operators.notes import check_reasons
 from catchflow import jobs
 from catchflow.sources.tables import read_table
 from catchflow.plans import reports, transactions
@@ -23,7 +24,7 @@ def folder(data_root):
 
 @pytest.mark.parametrize(
     "name",
-    ["final_notes_monthly", "parse_dates_utc", "quarantine_invalid_notes", "note_files_monthly",
+    ["final_notes_monthly", "parse_dates_utc", "late_lines_report", "note_files_monthly",
      "report_to_monthly", "domestic_report_monthly", "scan_mixed_csv", "validate_report_files"],
 )
 def test_no_python_outside_archives(spark, folder, name):
@@ -32,6 +33,11 @@ def test_no_python_outside_archives(spark, folder, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_notes_are_checked_without_python(spark, folder):
+    plan = physical(check_reasons(read_table(spark, folder, "landing_notes")))
+    assert "rlike" in plan.lower() and not any(node in plan for node in ("MapInArrow", *PYTHON_NODES))
+
+
 def test_archives_use_one_arrow_map(spark, folder):
     plan = physical(transactions.transactions_monthly(read_table(spark, folder, "landing_archives")))
     assert plan.count("MapInArrow") == 1
