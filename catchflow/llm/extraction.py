@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from catchflow.llm.html import main_text, parse_page, subtree_hashes
+from catchflow.llm.tables import written
 from catchflow.llm.words import slices
 
 #: A template's subtree is on at least so many pages of a host, and so large a
@@ -36,9 +37,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)), F.lit(""))
     sited = pages.withColumn("host", host)
     counts = sited.select("host", "html").mapInArrow(_page_subtrees, "host string, subtree long").groupBy("host", "subtree").count()
+    counts = written(counts.where(f"subtree is null or count >= {TEMPLATE_PAGES}"), "subtrees")
     # Each page also gives one row without a subtree, which counts the pages.
     sizes = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
-    common = counts.where(f"subtree is not null and count >= {TEMPLATE_PAGES}").join(sizes, "host")
+    common = counts.where("subtree is not null").join(sizes, "host")
     # A share of 1 / n leaves at most n times a page's subtrees for each host.
     templates = common.where(F.col("count") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(
         F.collect_list("subtree").alias("templates")
