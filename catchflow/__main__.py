@@ -2,13 +2,15 @@
 
     python -m catchflow run JOB FOLDER [--out PATH] [--format parquet|csv] [--show N] [--publish PATH]
     python -m catchflow import-files KIND PATH FOLDER
+    python -m catchflow publish-folder RAW OUT
     python -m catchflow merge-archives FOLDER --table PATH
     python -m catchflow stream {notes,note-files,reports} --incoming PATH --table PATH --checkpoint PATH [--once]
 
 ``run`` executes one job of :mod:`catchflow.jobs` over the landing tables in
 FOLDER and writes its result (or shows its first rows); jobs that publish
 files do so at ``--publish``. ``import-files`` reads raw note files, archives
-or reports below PATH into their landing table in FOLDER. ``merge-archives``
+or reports below PATH into their landing table in FOLDER. ``publish-folder``
+turns the exports and reports below RAW into monthly tables in OUT. ``merge-archives``
 merges the archives of FOLDER not yet taken into the upsert table at
 ``--table``. ``stream`` starts a streaming job over table rows arriving as
 Parquet files in ``--incoming``; with ``--once`` it processes what is there
@@ -24,6 +26,7 @@ from pyspark.sql import SparkSession
 
 from catchflow import jobs
 from catchflow.plans.merge import merge_new_archives
+from catchflow.plans.publish import publish_folder
 from catchflow.sinks.files import write_csv, write_parquet
 from catchflow.sources.files import FILE_TABLES, read_files
 from catchflow.sources.tables import read_table
@@ -49,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("kind", choices=sorted(FILE_TABLES))
     load.add_argument("path")
     load.add_argument("folder")
+    publish = sub.add_parser("publish-folder", help="publish monthly tables from a folder of raw exports and reports")
+    publish.add_argument("raw")
+    publish.add_argument("out")
     merge = sub.add_parser("merge-archives", help="merge new archives into an upsert table")
     merge.add_argument("folder")
     merge.add_argument("--table", required=True)
@@ -93,6 +99,8 @@ def main(argv: list[str] | None = None) -> int:
             write_parquet(result, args.out)
     elif args.command == "import-files":
         write_parquet(read_files(spark, args.path, args.kind), f"{args.folder.rstrip('/')}/{args.kind}.parquet")
+    elif args.command == "publish-folder":
+        publish_folder(spark, args.raw, args.out).groupBy("output").count().orderBy("output").show(1000, truncate=False)
     elif args.command == "merge-archives":
         version = merge_new_archives(spark, read_table(spark, args.folder, "landing_archives"), args.table)
         print(f"merged table at version {version}")

@@ -29,6 +29,7 @@ from catchflow.functions.vocabulary import NUMBER_PATTERN, ZERO_PLACEHOLDERS
 EXACT_TYPE = "decimal(28,6)"
 SUM_TYPE = "decimal(38,6)"
 AMOUNT_TYPE = f"struct<exact: {EXACT_TYPE}, large: double>"
+TOTAL_TYPE = f"struct<exact: {SUM_TYPE}, large: double>"
 BASIC, LENIENT = "basic", "lenient"
 
 

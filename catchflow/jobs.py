@@ -71,6 +71,12 @@ def quarantine_invalid_notes(spark: SparkSession, folder: str) -> DataFrame:
     return failed.select("line_id", "doc_type", "reasons")
 
 
+def typed_landing_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the typed lines by landing month, and the rejected ones beside
+    them, and returns the typed lines."""
+    return note_ops.write_typed_lines(_notes(spark, folder), out or new_work_folder(spark, "typed-lines"))[0]
+
+
 def late_lines_report(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     """Per landing month, the share of final-note lines received late."""
     return note_ops.late_lines_report(_notes(spark, folder), days)
@@ -96,6 +102,11 @@ def species_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.species_monthly(_notes(spark, folder))
 
 
+def species_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each species' weight this month and so far this year, beside last year's."""
+    return transactions.species_year_to_date(_notes(spark, folder))
+
+
 def first_periods(spark: SparkSession, folder: str) -> DataFrame:
     return take_first_periods(transactions.final_notes_monthly(_notes(spark, folder)), 10)
 
@@ -173,6 +184,11 @@ def transactions_monthly_year(spark: SparkSession, folder: str, year: int = 2024
     return read_parquet(spark, f"{out}/archive_year={year}")
 
 
+def exports_against_note_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals of the yearly exports beside those of the daily files."""
+    return transactions.exports_against_note_files(_archives(spark, folder), _note_files(spark, folder))
+
+
 # Reports --------------------------------------------------------------------
 
 def detect_csv_dialect(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,6 +252,11 @@ def foreign_report_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.foreign_report_monthly(_reports(spark, folder))
 
 
+def current_report_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest and the first published figure of each feed and month."""
+    return reports.current_report_figures(_reports(spark, folder))
+
+
 def publish_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return reports.publish_reports(_reports(spark, folder), out or new_work_folder(spark, "reports"))
 

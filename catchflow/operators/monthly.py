@@ -67,7 +67,8 @@ def sum_amounts(amount: str) -> Column:
     return F.struct(F.sum(f"{amount}.exact").cast(SUM_TYPE).alias("exact"), F.sum(f"{amount}.large").alias("large"))
 
 
-def _as_double(amount: str) -> Column:
+def amount_as_double(amount: str) -> Column:
+    """An amount in its published form, a double; null if it has no value."""
     exact, large = F.col(f"{amount}.exact").cast("double"), F.col(f"{amount}.large")
     return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large).alias(amount)
 
@@ -85,8 +86,8 @@ def as_double_totals(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Exact totals in the published form: sums as doubles."""
     return totals.select(
         *keys, "year", "month",
-        _as_double("rundvekt_tonn"),
-        _as_double("forstehandsverdi_nok"),
+        amount_as_double("rundvekt_tonn"),
+        amount_as_double("forstehandsverdi_nok"),
         "rows",
     )
 

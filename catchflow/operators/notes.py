@@ -14,7 +14,7 @@ from catchflow.functions import reference_sql as R
 from catchflow.functions.dates import utc_instant, with_period, with_utc_wall_time
 from catchflow.functions.numbers import BASIC, LENIENT, with_number
 from catchflow.functions.stages import filter_derived, spread
-from catchflow.functions.text import is_final_note
+from catchflow.functions.text import is_final_note, ustrip
 
 
 def filter_final_notes(lines: DataFrame, doc_type: str = "doc_type") -> DataFrame:
@@ -83,6 +83,47 @@ def split_quarantine(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
     return written.where("outcome = 'failed'").drop("outcome"), written.where("outcome = 'clean'").select(*lines.columns)
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that pass every check, with values in place of text: whether
+    the note is final, the landing instant with its UTC year and month, the
+    species trimmed and in lower case, weight and value."""
+    read = lines.select(
+        "line_id", "note_id", "line_no", "doc_type", "landing_date", "vessel_id", "buyer_id", "species", "gear",
+        "catch_area", "landing_place", "round_weight", "first_hand_value",
+    )
+    parsed = with_utc_wall_time(read, "landing_date", "__utc")
+    parsed = with_number(with_number(parsed, "round_weight", "weight"), "first_hand_value", "value")
+    valid = filter_derived(parsed, F.col("__utc").isNotNull() & F.col("weight_valid") & F.col("value_valid"))
+    return valid.select(
+        "line_id", "note_id", "line_no", is_final_note("doc_type").alias("final_note"), utc_instant("__utc").alias("landed_at"),
+        F.year("__utc").cast("bigint").alias("year"), F.month("__utc").cast("bigint").alias("month"), "vessel_id", "buyer_id",
+        F.lower(ustrip("species")).alias("species"), "gear", "catch_area", "landing_place", "weight", "value",
+    )
+
+
+def write_typed_lines(lines: DataFrame, path: str, files_per_month: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Write the typed lines to ``path/lines``, divided by landing year and
+    month, and the lines that fail a check to ``path/rejected``, unchanged and
+    with their reasons; returns both tables read back. Lines that share a
+    line_id are copies, of which one is written.
+
+    One shuffle brings copies together and gathers each month in at most
+    ``files_per_month`` tasks, so that busy months are shared out and quiet
+    ones don't leave a file in every task. Rejected lines are few but wide, so
+    they are found in a scan of their own rather than carried along.
+    """
+    share = F.pmod(F.xxhash64("line_id"), F.lit(files_per_month))
+    typed = typed_lines(spread(lines))
+    dealt = typed.withColumn("__share", share).repartition("year", "month", "__share")
+    once = dealt.dropDuplicates(["year", "month", "__share", "line_id"]).select(*typed.columns)
+    once.write.mode("overwrite").partitionBy("year", "month").parquet(f"{path}/lines")
+    checked = check_reasons(spread(lines))
+    failed = filter_derived(checked, F.size("reasons") > 0).dropDuplicates(["line_id"])
+    failed.write.mode("overwrite").parquet(f"{path}/rejected")
+    read = lines.sparkSession.read
+    return read.schema(typed.schema).parquet(f"{path}/lines").select(*typed.columns), read.schema(checked.schema).parquet(f"{path}/rejected")
+
+
 def late_lines_report(lines: DataFrame, days: int = 30) -> DataFrame:
     """Per landing month, the final-note lines, those received more than
     ``days`` times 24 hours after landing, and their share.
@@ -151,3 +192,12 @@ FROM (SELECT {R.utc_timestamp('landing_date')} AS t, received_at AT TIME ZONE 'U
       FROM landing_notes WHERE {R.is_final('doc_type')})
 WHERE t IS NOT NULL GROUP BY ALL
 """
+
+TYPED_LINES_SQL = f"""
+SELECT DISTINCT line_id, note_id, line_no, {R.is_final('doc_type')} AS final_note, t AS landed_at,
+       CAST(year(t) AS BIGINT) AS "year", CAST(month(t) AS BIGINT) AS "month", vessel_id, buyer_id,
+       lower({R.strip('species')}) AS species, gear, catch_area, landing_place,
+       CAST({R.basic_value('round_weight')} AS DOUBLE) AS weight, CAST({R.basic_value('first_hand_value')} AS DOUBLE) AS "value"
+FROM (SELECT *, {R.utc_timestamp('landing_date')} AS t FROM landing_notes)
+WHERE t IS NOT NULL AND {R.basic_valid('round_weight')} AND {R.basic_valid('first_hand_value')}
+"""

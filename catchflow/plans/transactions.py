@@ -15,15 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.functions.numbers import SUM_TYPE, TOTAL_TYPE
 from catchflow.functions.reference_sql import monthly_from, strip
 from catchflow.functions.stages import spread
 from catchflow.functions.text import ustrip
 from catchflow.operators.monthly import (
     MONTHLY_COLUMNS,
+    amount_as_double,
     as_double_totals,
     merge_exact_totals,
     monthly_transactions,
     sort_by_period,
+    sum_amounts,
 )
 from catchflow.sources.transactions import archive_records, note_file_records
 
@@ -48,6 +51,41 @@ def species_monthly(lines: DataFrame) -> DataFrame:
     return totals.select("species", *MONTHLY_COLUMNS).orderBy("species", "year", "month")
 
 
+def species_year_to_date(lines: DataFrame) -> DataFrame:
+    """Per species and month with final notes: the weight landed in the month,
+    that since January, that of the same span a year before (null if it had
+    no notes) and the ratio of the two spans.
+
+    Each month's total is counted towards itself and the later months of its
+    year, and towards the same months of the next year. That spreads a table
+    of monthly totals, not the lines.
+    """
+    needed = spread(lines.select("species", "doc_type", "landing_date", "round_weight"))
+    named = needed.withColumn("species", F.lower(ustrip("species")))
+    monthly = monthly_transactions(named, keys=["species"], value=None, exact=True)
+    months = F.explode(F.sequence(F.col("month"), F.lit(12).cast("bigint"))).alias("until")
+    reached = monthly.select("species", "year", "month", "rundvekt_tonn", months)
+    reached = reached.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("years_later"))
+    same_year, weight = F.col("years_later") == 0, F.col("rundvekt_tonn")
+    spans = reached.select(
+        "species", (F.col("year") + F.col("years_later")).alias("year"), F.col("until").alias("month"),
+        F.when(same_year & (F.col("until") == F.col("month")), weight).alias("own"),
+        F.when(same_year, weight).alias("this_year"),
+        F.when(~same_year, weight).alias("last_year"),
+    )
+    totals = spans.groupBy("species", "year", "month").agg(
+        F.count("own").alias("found"), *(sum_amounts(c).alias(c) for c in ("own", "this_year", "last_year"))
+    )
+    sums = totals.where("found > 0").select(
+        "species", "year", "month",
+        amount_as_double("own").alias("rundvekt_tonn"),
+        amount_as_double("this_year").alias("to_date"),
+        amount_as_double("last_year").alias("previous_to_date"),
+    )
+    ratio = F.when(F.col("previous_to_date") != 0, F.col("to_date") / F.col("previous_to_date"))
+    return sums.withColumn("ratio", ratio)
+
+
 def note_files_monthly(note_files: DataFrame) -> DataFrame:
     """Monthly totals over final notes in daily note files, by period.
 
@@ -68,14 +106,44 @@ def note_files_monthly_distinct(note_files: DataFrame) -> DataFrame:
     (files times months); the file kept for each digest is chosen on that
     small table, so file contents are never shuffled.
     """
+    return sort_by_period(as_double_totals(_distinct_file_totals(note_files)).select(*MONTHLY_COLUMNS))
+
+
+def _distinct_file_totals(note_files: DataFrame) -> DataFrame:
+    """Exact monthly totals, with one file of each set of identical files."""
     hashed = note_files.select("file_id", F.sha2("content", 256).alias("digest"), "content")
     records = note_file_records(hashed, keep=["digest"], require=True)
     per_file = monthly_transactions(records, keys=["file_id", "digest"], exact=True)
     # Identical files have the same months, so the lowest id can be taken in each.
     columns = [c for c in per_file.columns if c not in ("digest", "file_id", "year", "month")]
     kept = per_file.groupBy("digest", "year", "month").agg(F.min_by(F.struct(*columns), "file_id").alias("kept"))
-    totals = as_double_totals(merge_exact_totals(kept.select("year", "month", "kept.*")))
-    return sort_by_period(totals.select(*MONTHLY_COLUMNS))
+    return merge_exact_totals(kept.select("year", "month", "kept.*"))
+
+
+def exports_against_note_files(archives: DataFrame, note_files: DataFrame) -> DataFrame:
+    """Line counts and weights per landing month in the yearly exports and in
+    the daily files, and the exports' surplus over the files.
+
+    Files delivered again count once. A month that one side lacks has 0 there.
+    Weights are compared as exact sums, so equal sums differ by 0.0. Only the
+    two sides' monthly totals meet.
+    """
+    exports = monthly_transactions(archive_records(archives, require=True), value=None, exact=True)
+    files = _distinct_file_totals(note_files)
+    weight, none = F.col("rundvekt_tonn"), F.lit(None)
+    negative = F.struct((-weight["exact"]).cast(SUM_TYPE).alias("exact"), (-weight["large"]).alias("large"))
+    both = exports.select(
+        "year", "month", F.col("rows").alias("export_rows"), F.lit(0).cast("bigint").alias("file_rows"),
+        weight.alias("export_weight"), none.cast(TOTAL_TYPE).alias("file_weight"), weight.alias("weight_diff"),
+    ).union(files.select("year", "month", F.lit(0).cast("bigint"), "rows", none.cast(TOTAL_TYPE), weight, negative))
+    counts, weights = ("export_rows", "file_rows"), ("export_weight", "file_weight", "weight_diff")
+    totals = both.groupBy("year", "month").agg(
+        *(F.sum(c).alias(c) for c in counts), *(sum_amounts(c).alias(c) for c in weights)
+    )
+    return totals.select(
+        "year", "month", *counts, (F.col("export_rows") - F.col("file_rows")).alias("rows_diff"),
+        *(F.coalesce(amount_as_double(c), F.lit(0.0)).alias(c) for c in weights),
+    )
 
 
 def transactions_monthly(archives: DataFrame) -> DataFrame:
@@ -132,3 +200,15 @@ FIRST_PERIODS_SQL = f"SELECT * FROM ({FINAL_NOTES_MONTHLY_SQL}) ORDER BY \"year\
 SPECIES_MONTHLY_SQL = monthly_from(
     "(SELECT lower(" + strip("species") + ") AS species, * EXCLUDE (species) FROM landing_notes)", keys="species"
 ) + 'ORDER BY species, "year", "month"'
+
+SPECIES_YEAR_TO_DATE_SQL = f"""
+WITH monthly AS (SELECT species, "year", "month", CAST(rundvekt_tonn AS DECIMAL(28,6)) AS weight FROM ({SPECIES_MONTHLY_SQL})),
+spans AS (
+  SELECT m.species, m."year", m."month", CAST(any_value(m.weight) AS DOUBLE) AS rundvekt_tonn,
+         CAST(sum(o.weight) FILTER (o."year" = m."year") AS DOUBLE) AS to_date,
+         CAST(sum(o.weight) FILTER (o."year" = m."year" - 1) AS DOUBLE) AS previous_to_date
+  FROM monthly m JOIN monthly o ON o.species = m.species AND o."month" <= m."month" AND o."year" BETWEEN m."year" - 1 AND m."year"
+  GROUP BY ALL
+)
+SELECT *, to_date / nullif(previous_to_date, 0) AS ratio FROM spans
+"""

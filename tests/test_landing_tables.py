@@ -58,6 +58,8 @@ SQL_CASES = {
     "final_notes_monthly": transactions.FINAL_NOTES_MONTHLY_SQL,
     "species_monthly": transactions.SPECIES_MONTHLY_SQL,
     "late_lines_report": note_ops.LATE_LINES_REPORT_SQL,
+    "typed_landing_lines": note_ops.TYPED_LINES_SQL,
+    "species_year_to_date": transactions.SPECIES_YEAR_TO_DATE_SQL,
     "drop_invalid_dates": note_ops.DROP_INVALID_DATES_SQL,
 }
 
