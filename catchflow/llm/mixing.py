@@ -4,7 +4,9 @@ Every document of a source is expected in the mix target / size-of-source
 times. Running sums of these expected copies are taken within the source; a
 random offset is added, and a document is emitted once for each whole number
 its stretch of the sum crosses. A source's documents stand in order of size, so
-what one misses an equally long neighbour makes up.
+what one misses an equally long neighbour makes up. Documents that hold much of
+their source have no such neighbour: they are placed first, and the expected
+copies of the others follow from what is left of the target.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 #: Blocks that documents of like size in one source are dealt into.
 BLOCKS = 64
+#: Documents of at least this share of their source are placed first.
+LARGE_SHARE = 1 / 32
 #: Random offsets tried for each source.
 OFFSETS = 32
 
@@ -72,23 +76,46 @@ def mix_sources(
     own = written(sized.select("source", "__own", "__block"), "sizes")
     blocks = own.groupBy("source", "__block").agg(F.count("*").alias("n"), F.sum("__own.size").alias("size")).checkpoint()
     targets = source_targets(blocks.select("source", "size"), weights, most_repeats)
-    within = Window.partitionBy("source").orderBy("__block")
-    starts = blocks.select("source", "__block", (F.sum("n").over(within) - F.col("n")).alias("before"))
-    starts = _joined(starts, targets, ["source"])
-    # Of several random offsets each source gets the one that brings it nearest
-    # to its target.
-    offsets = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(n)), F.lit(1 << 30)) / float(1 << 30) for n in range(OFFSETS)]
-    tried = _placed(own, starts).groupBy("source", "target").agg(
-        *(F.sum(F.col("__own.size") * _copies(offset)).alias(f"taken_{n}") for n, offset in enumerate(offsets))
-    )
-    misses = [F.struct(F.abs(F.col(f"taken_{n}") - F.col("target")).alias("miss"), o.alias("offset")) for n, o in enumerate(offsets)]
-    chosen = tried.select("source", F.array_min(F.array(*misses))["offset"].alias("offset"))
-    starts = _joined(starts, chosen, ["source"]).select("source", "__block", F.struct("before", "source_size", "target", "offset").alias("__start"))
+    starts = _joined(blocks, targets, ["source"])
+    large = F.pow(F.lit(2.0), F.col("__block.band") / 4) >= LARGE_SHARE * F.col("source_size")
+    starts = starts.withColumn("large", large)
+    within = Window.partitionBy("source", "large").orderBy("__block")
+    starts = starts.withColumn("before", F.sum("n").over(within) - F.col("n")).checkpoint()
+    groups = starts.groupBy("source", "target", "source_size", "large").agg(F.sum("size").alias("size"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    first = groups.where("large").select("source", rate.alias("rate"), (F.col("size") * rate).alias("aim"))
+    first = _with_offset(own, starts.where("large"), first, seed)
+    # The other documents make up for what the large ones miss or exceed.
+    taken = _joined(groups.where("not large"), first.select("source", "taken"), ["source"], "left")
+    aim = F.col("target") - F.coalesce("taken", F.lit(0))
+    rest_rate = F.when(F.col("size") > 0, F.greatest(F.lit(0.0), F.least(aim / F.col("size"), F.lit(float(most_repeats))))).otherwise(0.0)
+    rest = taken.select("source", rest_rate.alias("rate"), aim.alias("aim"))
+    rest = _with_offset(own, starts.where("not large"), rest, seed)
+    chosen = first.withColumn("large", F.lit(True)).union(rest.withColumn("large", F.lit(False))).drop("taken")
+    starts = _joined(starts, chosen, ["source", "large"])
+    starts = starts.select("source", "__block", F.struct("before", "source_size", "target", "rate", "offset").alias("__start"))
     copies = F.least(_copies(F.col("__start.offset"), "__start."), F.lit(most_repeats))
     mix = F.struct(F.col("__own.size").alias("size"), "__start.source_size", "__start.target", copies.alias("copies"))
     return _placed(sized, starts).select(*docs.columns, mix.alias(into))
 
 
+def _with_offset(own: DataFrame, starts: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """(source, rate, offset, taken): of several random offsets, the one by which
+    the documents in the blocks of ``starts`` come nearest to the source's aim.
+    ``rates`` has source, rate and aim."""
+    offsets = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(n)), F.lit(1 << 30)) / float(1 << 30) for n in range(OFFSETS)]
+    placed = _placed(own, _joined(starts.select("source", "__block", "before"), rates, ["source"]))
+    tried = placed.groupBy("source", "rate", "aim").agg(
+        *(F.sum(F.col("__own.size") * _copies(offset)).alias(f"taken_{n}") for n, offset in enumerate(offsets))
+    )
+    misses = [
+        F.struct(F.abs(F.col(f"taken_{n}") - F.col("aim")).alias("miss"), o.alias("offset"), F.col(f"taken_{n}").alias("taken"))
+        for n, o in enumerate(offsets)
+    ]
+    best = tried.select("source", "rate", F.array_min(F.array(*misses)).alias("best"))
+    return best.select("source", "rate", "best.offset", "best.taken").checkpoint()
+
+
 def _placed(rows: DataFrame, starts: DataFrame) -> DataFrame:
     """``rows`` with their rank in their block and the block's columns of ``starts``."""
     rank = F.row_number().over(Window.partitionBy("source", "__block").orderBy("__own.size", "__own.key"))
@@ -97,16 +124,15 @@ def _placed(rows: DataFrame, starts: DataFrame) -> DataFrame:
 
 def _copies(offset: Column, start: str = "") -> Column:
     """Whole numbers crossed between the running sum before a row and after it."""
-    size, target = F.col(f"{start}source_size"), F.col(f"{start}target")
-    rate = F.when(size > 0, target / size).otherwise(0.0)
+    rate = F.col(f"{start}rate")
     place = F.col(f"{start}before") + F.col("__rank")
     return F.floor(place * rate + offset) - F.floor((place - 1) * rate + offset)
 
 
-def _joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join in which null keys are equal."""
+def _joined(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join in which null keys are equal."""
     right = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
     same = F.lit(True)
     for k in keys:
         same &= left[k].eqNullSafe(right[f"__right_{k}"])
-    return left.join(right, same).drop(*(f"__right_{k}" for k in keys))
+    return left.join(right, same, how).drop(*(f"__right_{k}" for k in keys))
