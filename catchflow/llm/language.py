@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,12 @@ ORDER = 3
 #: Labelled documents learned from, about so many per language.
 DOCUMENTS_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
+#: A text is foreign if a byte of it costs more than so many times what is usual
+#: for labelled texts of the language that suits it best.
+MOST_TIMES_USUAL = 1.5
+#: A byte's cost is that of the median piece of so many bytes, each in its own best
+#: language, so that no number, key or passage in another language makes a text foreign.
+PIECE = 64
 
 _HASH_BITS = 20
 _FACTOR = np.uint32(0x9E3779B1)
@@ -98,6 +105,11 @@ class LanguageModel:
 
     def text_bits(self, texts: pa.Array) -> np.ndarray:
         """The code length of every whole text in every language."""
+        return np.add.reduceat(*self.piece_bits(texts))
+
+    def piece_bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The code length of every PIECE of the texts in every language, and
+        the number of each text's first piece. An empty text has one."""
         if not hasattr(self, "_slots"):
             self._slots = np.zeros(1 << _HASH_BITS, np.int32)
             self._slots[self._slot(self.codes[ORDER])] = np.arange(len(self.codes[ORDER]))
@@ -108,13 +120,17 @@ class LanguageModel:
         odd = np.flatnonzero(self.codes[ORDER][at] != codes)
         kinds, which = np.unique(codes[odd], return_inverse=True)
         other = self.lengths(ORDER, kinds)
-        out = np.empty((len(texts), len(self.languages)))
+        pieces = np.maximum(-(-np.diff(offsets) // PIECE), 1)
+        first = np.cumsum(pieces) - pieces
+        starts = np.repeat(offsets[:-1] - PIECE * first, pieces) + PIECE * np.arange(pieces.sum())
+        ends = np.minimum(starts + PIECE, np.repeat(offsets[1:], pieces))
+        out = np.empty((len(starts), len(self.languages)))
         for column in range(len(self.languages)):
             bits = self.bits[ORDER][:, column][at]
             bits[odd] = other[:, column][which]
             total = np.concatenate(([0.0], np.cumsum(bits)))
-            out[:, column] = total[offsets[1:]] - total[offsets[:-1]]
-        return out
+            out[:, column] = total[ends] - total[starts]
+        return out, first
 
     @staticmethod
     def _slot(codes: np.ndarray) -> np.ndarray:
@@ -128,14 +144,16 @@ def learn_languages(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGU
     language are taken, chosen by a hash of their id, which bounds what the
     driver gathers. Rows without text or language are passed over.
     """
+    counts = _drawn(labelled, per_language).select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
+    return LanguageModel.from_counts(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+
+
+def _drawn(labelled: DataFrame, per_language: int) -> DataFrame:
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     shares = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1 << 20)) < F.col("share") * (1 << 20)
     # The model has a column per language anyway, so their table is small.
-    counts = (
-        labelled.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
-    )
-    return LanguageModel.from_counts(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    return labelled.join(F.broadcast(shares), "lang").where(drawn)
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,28 +168,60 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def language_of(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
-    """A struct of ``lang`` and ``score`` for each text.
+    """A struct of ``lang``, ``score`` and ``bits`` for each text.
 
-    The score is the winner's probability if all languages are equally likely.
-    Texts that are null or have no letter are UNDETERMINED with score 0, as is
+    The score is the winner's probability if all languages are equally likely,
+    and ``bits`` the code length of a byte in the text's median PIECE. Texts that are null or have no letter are UNDETERMINED with score 0, as is
     every text if nothing was learned.
     """
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, bits: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.text_bits(p["text"]) for p in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
-        bits = np.concatenate(parts) if parts else np.empty((0, len(shared.value.languages)))
-        best = bits.argmin(1)
-        score = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
-        names = pa.array(np.array(shared.value.languages, object)[best], pa.string())
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
+        names = np.array(shared.value.languages, object)
+        parts = [_judge(shared.value, p["text"]) for p in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        best, score, least = np.concatenate(parts, 1) if parts else np.empty((3, 0))
+        return pa.StructArray.from_arrays([pa.array(names[best.astype(int)], pa.string()), pa.array(score), pa.array(least)], ["lang", "score", "bits"])
 
     found = predict(text)
     written = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return F.struct(
         F.when(written, found["lang"]).otherwise(UNDETERMINED).alias("lang"),
         F.when(written, found["score"]).otherwise(0.0).alias("score"),
+        F.when(written, found["bits"]).otherwise(0.0).alias("bits"),
+    )
+
+
+def _judge(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """Three rows: the number of each text's language, its score and its bits a byte."""
+    pieces, first = model.piece_bits(texts)
+    bits = np.add.reduceat(pieces, first)
+    score = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
+    size = pc.fill_null(pc.binary_length(texts.cast(pa.large_string())), 0).to_numpy(zero_copy_only=False)
+    count = np.diff(first, append=len(pieces))
+    text = np.repeat(np.arange(len(first)), count)
+    a_byte = pieces.min(1) / np.clip(size[text] - PIECE * (np.arange(len(pieces)) - first[text]), 1, PIECE)
+    return np.stack([bits.argmin(1), score, a_byte[np.lexsort((a_byte, text))][first + (count - 1) // 2]])
+
+
+def known_language_of(docs: DataFrame) -> Column:
+    """As ``language_of``, for the very documents (doc_id, text, lang) that are
+    learned from. Texts foreign to all languages are UNDETERMINED.
+
+    A model finds every text it has learned from likely, gibberish too. So each
+    half of the texts is judged by what the other half taught; equal texts are in
+    the same half. A language with texts in only one half stays unknown there.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    first, second = (
+        language_of(docs, learn_languages(docs.where(half != n)), F.when(half == n, F.col("text"))) for n in (0, 1)
     )
+    found = F.when(half == 0, first).otherwise(second)
+    judged = _drawn(docs, DOCUMENTS_PER_LANGUAGE).select("lang", found["lang"].alias("found"), found["bits"].alias("bits"))
+    usual = judged.where("lang = found").groupBy("lang").agg(F.median("bits").alias("bits")).collect()
+    foreign = F.lit(True)
+    for lang, bits in usual:
+        foreign = F.when(found["lang"] == lang, found["bits"] > MOST_TIMES_USUAL * bits).otherwise(foreign)
+    return F.struct(F.when(foreign, UNDETERMINED).otherwise(found["lang"]).alias("lang"), found["score"].alias("score"), found["bits"].alias("bits"))
