@@ -3,12 +3,14 @@
 Every element's subtree is hashed, and the hashes are counted per host in
 Spark. Subtrees that stand on a large part of a host's pages are its template
 and are deleted, beside elements that by their tag or class never hold an
-article's text.
+article's text. Pages with the same text count as one: a page found under many
+addresses makes no template.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,9 +38,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)), F.lit(""))
     sited = pages.withColumn("host", host)
-    counts = sited.select("host", "html").mapInArrow(_page_subtrees, "host string, subtree long").groupBy("host", "subtree").count()
+    subtrees = sited.select("host", "html").mapInArrow(_page_subtrees, "host string, page long, subtree long").distinct()
+    counts = subtrees.groupBy("host", "subtree").count()
     counts = written(counts.where(f"subtree is null or count >= {TEMPLATE_PAGES}"), "subtrees")
-    # Each page also gives one row without a subtree, which counts the pages.
+    # Each page text also gives one row without a subtree, which counts them.
     sizes = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
     common = counts.where("subtree is not null").join(sizes, "host")
     # A share of 1 / n leaves at most n times a page's subtrees for each host.
@@ -56,12 +59,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def _page_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "html"):
-            hosts, subtrees = [], []
+            rows = []
             for host, html in zip(part["host"].to_pylist(), part["html"].to_pylist()):
-                own = {None, *subtree_hashes(parse_page(html))}
-                hosts += [host] * len(own)
-                subtrees += own
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(subtrees, pa.int64())], ["host", "subtree"])
+                page = parse_page(html)
+                text = blake2b(main_text(page, set()).encode("utf-8", "replace"), digest_size=8).digest()
+                rows += [(host, int.from_bytes(text, "little", signed=True), subtree) for subtree in {None, *subtree_hashes(page)}]
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "subtree"])
 
 
 @F.arrow_udf(StringType())

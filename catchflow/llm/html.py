@@ -29,6 +29,7 @@ ENDED_BY = {
 }
 _SCOPES = {"ul", "ol", "dl", "table", "select", "article", "main"}
 MAIN = {"article", "main"}
+WHOLE = {"html", "body"}
 #: Elements that never hold an article's text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "head", "template", "object"} | RAW
 #: The same by words of class, id and role.
@@ -116,21 +117,33 @@ def _make_room(page: Page, open_: list[int], tag: str) -> None:
             return
 
 
+def _left_out(page: Page) -> list[bool]:
+    """Which elements are, or lie in, one that never holds an article's text."""
+    out = list(page.aside)
+    for n in range(1, len(out)):
+        out[n] |= out[page.parents[n]]
+    return out
+
+
 def subtree_hashes(page: Page) -> list[int | None]:
-    """A 64-bit hash of each element's tags and text below it. None for elements
-    without text and for an article's own prose, which is never a template."""
+    """A 64-bit hash of each element's tags and text below it, without what is
+    left out anyway. None for elements without text and for those that are never
+    a template: an article's own prose and whatever holds an article or the page."""
+    left_out = _left_out(page)
     content: list[list[str]] = [[] for _ in page.tags]
-    inside: list[list[tuple[int, str]]] = [[] for _ in page.tags]
-    for order, (element, text) in enumerate(page.texts):
-        if text and not text.isspace():
-            inside[element].append((order, " ".join(text.split())))
+    inside: list[list[str]] = [[] for _ in page.tags]
+    for element, text in page.texts:
+        if text and not left_out[element] and not text.isspace():
+            inside[element].append(" ".join(text.split()))
+    holds = [tag in MAIN and not out for tag, out in zip(page.tags, left_out)]
     out: list[int | None] = [None] * len(page.tags)
     for n in range(len(page.tags) - 1, 0, -1):
-        parts = [text for _, text in inside[n]] + content[n][::-1]
+        parts = inside[n] + content[n][::-1]
+        holds[page.parents[n]] |= holds[n]
         if parts:
             digest = blake2b("\0".join((page.tags[n], *parts)).encode("utf-8", "replace"), digest_size=8).digest()
             content[page.parents[n]].append(digest.hex())
-            if not (page.main[n] and (page.tags[n] in PROSE | INLINE | MAIN)):
+            if not (holds[n] or page.tags[n] in WHOLE or (page.main[n] and page.tags[n] in PROSE | INLINE)):
                 out[n] = int.from_bytes(digest, "little", signed=True)
     return out
 
@@ -139,7 +152,7 @@ def main_text(page: Page, templates: set[int]) -> str:
     """The article's blocks, one a line. Elements in ``templates`` are left out.
     A page without an article or main element is read as a whole."""
     hashes = subtree_hashes(page) if templates else [None] * len(page.tags)
-    dropped = list(page.aside)
+    dropped = _left_out(page)
     for n in range(1, len(dropped)):
         dropped[n] |= dropped[page.parents[n]] or hashes[n] in templates
     whole = not any(m and not d for m, d in zip(page.main, dropped))

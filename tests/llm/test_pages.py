@@ -40,6 +40,13 @@ def test_what_a_site_repeats_is_removed(spark):
     assert extract_text(spark.createDataFrame([], PAGE)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    bodies = ["<article><h1>Title</h1><p>story</article>", "<div><p>no article</div>"]
+    rows = [(n, f"http://{n % 2}.org/?{n}", f"<html><body><nav>{n}</nav><div>{bodies[n % 2]}</div></body></html>") for n in range(60)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGE)).collect()}
+    assert found == {n: ["Title\nstory", "no article"][n % 2] for n in range(60)}
+
+
 def test_archives_read_back_as_written(spark):
     rows = [(n, f"http://a.org/{n}", f"<p>page {n} é</p>" * (n + 1)) for n in range(60)]
     rows += [(70, "http://a.org/x\r\ny", rows[5][2]), (71, None, None), (72, "u", ""), (73, "u", "z" * 300000), (None, "u", rows[5][2])]
