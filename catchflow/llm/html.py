@@ -39,6 +39,7 @@ ASIDE_WORDS = {
     "footer", "contentinfo", "comment", "comments", "disqus", "replies", "share", "sharing", "social", "related", "newsletter",
     "subscribe", "search",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Blocks that carry an article's own text.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt", "dd", "td", "th", "figcaption"}
 
@@ -86,6 +87,8 @@ def parse_page(html: str) -> Page:
         parent = open_[-1]
         within = page.main[parent]
         words = {w.lower() for m in _ATTRIBUTE.finditer(found[3]) for w in _WORD.findall(m[2] or m[3] or m[4] or "")}
+        if _tells_state(page, tag, parent):
+            words = set()
         open_.append(len(page.tags))
         page.tags.append(tag)
         page.parents.append(parent)
@@ -95,6 +98,19 @@ def parse_page(html: str) -> Page:
     return page
 
 
+def _tells_state(page: Page, tag: str, parent: int) -> bool:
+    """Whether an element's class, id and role say how the page or article is shown
+    (has-sidebar, comments-open) or name a heading's place, not what it holds."""
+    if tag in WHOLE | MAIN:
+        # An article within an article can be a comment on it.
+        while tag == "article" and parent > 0:
+            if page.tags[parent] == "article":
+                return False
+            parent = page.parents[parent]
+        return True
+    return page.main[parent] and (tag in HEADINGS or tag == "p" or (tag in INLINE and page.tags[parent] in HEADINGS))
+
+
 def _close(page: Page, open_: list[int], tag: str) -> None:
     for depth in range(len(open_) - 1, 0, -1):
         if page.tags[open_[depth]] == tag:

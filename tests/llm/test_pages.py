@@ -24,6 +24,10 @@ PAGE = "page_id long, url string, html string"
         ("<article><ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ("<article><p>1 < 2 &lt; 3 &copy", "1 < 2 < 3 ©"),
         ("<article><p>cut off</p><a hre", "cut off"),
+        ("<html class=no-banner><body class='has-sidebar header-fixed'><article class=comments-open><p>text</article>", "text"),
+        ("<main id=search role=main><h2 id=search>Search</h2><h3><span id=Comments>Comments</span></h3><p class=notice>text</main>", "Search\nComments\ntext"),
+        ("<article><p>text</p><article class=comment><p>me too</article><ul class=share><li>mail</ul></article>", "text"),
+        ("<body class=has-sidebar><p>text</p><div class=sidebar>menu</div><h2 class=related>More</h2>", "text"),
         ("", ""), ("plain", "plain"), ("</p></div>", ""), ("<script>never closed", ""),
     ],
 )
