@@ -1,10 +1,10 @@
 """The main text of web pages, without what a site repeats on its pages.
 
 Every element's subtree is hashed, and the hashes are counted per host in
-Spark. Subtrees that stand on a large part of a host's pages are its template
-and are deleted, beside elements that by their tag or class never hold an
-article's text. Pages with the same text count as one: a page found under many
-addresses makes no template.
+Spark. Subtrees that recur on a host's pages are its template and are deleted,
+beside elements that by their tag or class never hold an article's text. Pages
+with the same text count as one: a page found under many addresses makes no
+template.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from catchflow.llm.tables import written
 from catchflow.llm.words import slices
 
 #: A template's subtree is on at least so many pages of a host, and so large a
-#: share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.5
+#: share of them; short lines and headings need the larger share.
+TEMPLATE_PAGES, TEMPLATE_SHARE, LINE_SHARE = 10, 0.02, 0.5
 SHARES = 64
 
 
@@ -45,7 +45,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     sizes = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
     common = counts.where("subtree is not null").join(sizes, "host")
     # A share of 1 / n leaves at most n times a page's subtrees for each host.
-    templates = common.where(F.col("count") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(
+    least = F.when(F.col("subtree") < 0, LINE_SHARE).otherwise(TEMPLATE_SHARE)
+    templates = common.where(F.col("count") >= least * F.col("pages")).groupBy("host").agg(
         F.collect_list("subtree").alias("templates")
     )
     # A host can have very many pages: they are spread over SHARES, and its few

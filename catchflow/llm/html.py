@@ -42,6 +42,7 @@ ASIDE_WORDS = {
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Blocks that carry an article's own text.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt", "dd", "td", "th", "figcaption"}
+LINE_WORDS = 5
 
 
 @dataclass
@@ -144,23 +145,30 @@ def _left_out(page: Page) -> list[bool]:
 def subtree_hashes(page: Page) -> list[int | None]:
     """A 64-bit hash of each element's tags and text below it, without what is
     left out anyway. None for elements without text and for those that are never
-    a template: an article's own prose and whatever holds an article or the page."""
+    a template: an article's own prose and whatever holds an article or the page.
+
+    Headings, parts of a line and lines of under LINE_WORDS words have negative
+    hashes: pages of a site share many of them by their subject."""
     left_out = _left_out(page)
     content: list[list[str]] = [[] for _ in page.tags]
     inside: list[list[str]] = [[] for _ in page.tags]
     for element, text in page.texts:
         if text and not left_out[element] and not text.isspace():
             inside[element].append(" ".join(text.split()))
+    words = [sum(map(len, map(str.split, texts))) for texts in inside]
     holds = [tag in MAIN and not out for tag, out in zip(page.tags, left_out)]
     out: list[int | None] = [None] * len(page.tags)
     for n in range(len(page.tags) - 1, 0, -1):
         parts = inside[n] + content[n][::-1]
         holds[page.parents[n]] |= holds[n]
+        words[page.parents[n]] += words[n]
         if parts:
             digest = blake2b("\0".join((page.tags[n], *parts)).encode("utf-8", "replace"), digest_size=8).digest()
             content[page.parents[n]].append(digest.hex())
             if not (holds[n] or page.tags[n] in WHOLE or (page.main[n] and page.tags[n] in PROSE | INLINE)):
-                out[n] = int.from_bytes(digest, "little", signed=True)
+                number = int.from_bytes(digest, "little") >> 1
+                line = page.tags[n] in HEADINGS | INLINE or (page.tags[n] in PROSE | {"tr"} and words[n] < LINE_WORDS)
+                out[n] = ~number if line else number
     return out
 
 

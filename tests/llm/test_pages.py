@@ -44,6 +44,14 @@ def test_what_a_site_repeats_is_removed(spark):
     assert extract_text(spark.createDataFrame([], PAGE)).count() == 0
 
 
+def test_what_stands_on_some_of_a_sites_pages_is_removed(spark):
+    box, letter = "<div><b>Offers</b> of the week</div>", "<p>Write to us if you find a mistake"
+    page = "<div><h2>Soup {0}</h2>{1}<ul><li>salt<li>{0} eggs{3}</ul>{2}</div>"
+    rows = [(n, f"http://a.org/{n}", page.format(n, box * (n % 5 < 2), letter * (n % 8 == 0), "<li>leek" * (n % 4 == 0))) for n in range(200)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGE)).collect()}
+    assert found == {n: f"Soup {n}\n{n} eggs" + "\nleek" * (n % 4 == 0) for n in range(200)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     bodies = ["<article><h1>Title</h1><p>story</article>", "<div><p>no article</div>"]
     rows = [(n, f"http://{n % 2}.org/?{n}", f"<html><body><nav>{n}</nav><div>{bodies[n % 2]}</div></body></html>") for n in range(60)]
