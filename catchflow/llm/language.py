@@ -33,6 +33,9 @@ MOST_TIMES_USUAL = 1.5
 #: language, so that no number, key or passage in another language makes a text foreign.
 PIECE = 64
 
+#: Texts scored at once: each byte takes about 40 bytes of memory meanwhile.
+SCORED_BYTES = 1 << 19
+
 _HASH_BITS = 20
 _FACTOR = np.uint32(0x9E3779B1)
 
@@ -181,7 +184,7 @@ def language_of(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
     @F.arrow_udf("struct<lang: string, score: double, bits: double>")
     def predict(texts: pa.Array) -> pa.Array:
         names = np.array(shared.value.languages, object)
-        parts = [_judge(shared.value, p["text"]) for p in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        parts = [_judge(shared.value, p["text"]) for p in slices(pa.RecordBatch.from_arrays([texts], ["text"]), size=SCORED_BYTES)]
         best, score, least = np.concatenate(parts, 1) if parts else np.empty((3, 0))
         return pa.StructArray.from_arrays([pa.array(names[best.astype(int)], pa.string()), pa.array(score), pa.array(least)], ["lang", "score", "bits"])
 

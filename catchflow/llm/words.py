@@ -25,16 +25,16 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in parts of at most SLICE_ROWS rows and, unless one row alone
-    is larger, SLICE_BYTES bytes of ``column``."""
+    is larger, ``size`` bytes of ``column``."""
     if not batch.num_rows:
         return
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        stop = int(np.searchsorted(ends, before + SLICE_BYTES, "right"))
+        stop = int(np.searchsorted(ends, before + size, "right"))
         stop = min(max(stop, start + 1), start + SLICE_ROWS, batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop
