@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.llm.memory import return_memory
 from catchflow.llm.words import slices, utf8
 
 ORDER = 3
@@ -185,6 +186,7 @@ def language_of(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         names = np.array(shared.value.languages, object)
         parts = [_judge(shared.value, p["text"]) for p in slices(pa.RecordBatch.from_arrays([texts], ["text"]), size=SCORED_BYTES)]
+        return_memory()
         best, score, least = np.concatenate(parts, 1) if parts else np.empty((3, 0))
         return pa.StructArray.from_arrays([pa.array(names[best.astype(int)], pa.string()), pa.array(score), pa.array(least)], ["lang", "score", "bits"])
 
@@ -215,16 +217,21 @@ def known_language_of(docs: DataFrame) -> Column:
 
     A model finds every text it has learned from likely, gibberish too. So each
     half of the texts is judged by what the other half taught; equal texts are in
-    the same half. A language with texts in only one half stays unknown there.
+    the same half. A text labelled with a language that its half's model has not
+    learned keeps that language: nothing speaks against it.
     """
     half = F.pmod(F.xxhash64("text"), F.lit(2))
-    first, second = (
-        language_of(docs, learn_languages(docs.where(half != n)), F.when(half == n, F.col("text"))) for n in (0, 1)
-    )
+    models = [learn_languages(docs.where(half != n)) for n in (0, 1)]
+    first, second = (language_of(docs, model, F.when(half == n, F.col("text"))) for n, model in enumerate(models))
     found = F.when(half == 0, first).otherwise(second)
     judged = _drawn(docs, DOCUMENTS_PER_LANGUAGE).select("lang", found["lang"].alias("found"), found["bits"].alias("bits"))
     usual = judged.where("lang = found").groupBy("lang").agg(F.median("bits").alias("bits")).collect()
     foreign = F.lit(True)
     for lang, bits in usual:
         foreign = F.when(found["lang"] == lang, found["bits"] > MOST_TIMES_USUAL * bits).otherwise(foreign)
-    return F.struct(F.when(foreign, UNDETERMINED).otherwise(found["lang"]).alias("lang"), found["score"].alias("score"), found["bits"].alias("bits"))
+    learned = F.when(half == 0, F.col("lang").isin(models[0].languages)).otherwise(F.col("lang").isin(models[1].languages))
+    alone = F.col("text").rlike(r"\p{L}") & ~learned
+    return F.struct(
+        F.when(alone, F.col("lang")).when(foreign, UNDETERMINED).otherwise(found["lang"]).alias("lang"),
+        F.when(alone, 1.0).otherwise(found["score"]).alias("score"), found["bits"].alias("bits"),
+    )

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.llm.components import connected_components
+from catchflow.llm.memory import return_memory
 from catchflow.llm.minhash import band_keys, shingle_sets, signatures
 from catchflow.llm.tables import written
-from catchflow.llm.words import mix, slices
+from catchflow.llm.words import SMALL_SLICE, mix, slices
 
 #: Texts are linked when 100 * intersection >= SIMILAR_PERCENT * union.
 SIMILAR_PERCENT = 75
@@ -81,7 +82,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, size=SMALL_SLICE):
             sets, bounds = shingle_sets(part["text"])
             sizes = np.diff(bounds)
             keys = band_keys(signatures(sets, bounds))
@@ -90,6 +91,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
             columns = [part["doc_id"], pa.array(sizes), *(pa.array(_set_hash(sets, bounds, n)) for n in (1, 2)), lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+        return_memory()
 
 
 def _set_hash(sets: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray:
@@ -116,13 +118,14 @@ def _confirmed(texts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text_a"):
+        for part in slices(batch, "text_a", SMALL_SLICE):
             (left, lb), (right, rb) = shingle_sets(part["text_a"]), shingle_sets(part["text_b"])
             pair = [np.repeat(np.arange(len(b) - 1, dtype=np.uint64) << np.uint64(48), np.diff(b)) for b in (lb, rb)]
             both = np.intersect1d(left | pair[0], right | pair[1], assume_unique=True)
             common = np.bincount((both >> np.uint64(48)).astype(np.int64), minlength=part.num_rows)
             keep = 100 * common >= SIMILAR_PERCENT * (np.diff(lb) + np.diff(rb) - common)
             yield part.select(["a", "b"]).filter(pa.array(keep))
+        return_memory()
 
 
 def _links_missed(texts: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchflow.llm.memory import return_memory
 from catchflow.llm.words import slices, split_words
 
 WINDOW = 2048
@@ -50,7 +51,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     name = tokenizer.rstrip("/").rpartition("/")[2]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds.of(SparkFiles.get(name))
+        ids_of = WordIds(SparkFiles.get(name))
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
@@ -62,6 +63,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
                 yield from packer.placed()
         packer.close()
         yield from packer.placed()
+        del ids_of
+        return_memory()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(pack, PIECES)
@@ -143,11 +146,10 @@ class WordIds:
     """Token ids of texts, looked up word by word.
 
     Texts repeat most of their words, so each distinct word is encoded once
-    and remembered by its 64-bit hash, up to REMEMBERED_WORDS.
+    and remembered by its 64-bit hash, up to REMEMBERED_WORDS. An instance
+    serves one task, so that its memory ends with it.
     """
 
-    _loaded: dict[str, WordIds] = {}
-
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -163,13 +165,6 @@ class WordIds:
         )
         self._forget()
 
-    @classmethod
-    def of(cls, path: str) -> WordIds:
-        """One instance per worker process."""
-        if path not in cls._loaded:
-            cls._loaded[path] = cls(path)
-        return cls._loaded[path]
-
     def _forget(self) -> None:
         self.known, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)

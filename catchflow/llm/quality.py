@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.llm.boosting import BoostedTrees, fit_trees
+from catchflow.llm.memory import return_memory
 from catchflow.llm.text_statistics import COUNTS, FEATURES, text_statistics
-from catchflow.llm.words import slices
+from catchflow.llm.words import SMALL_SLICE, slices
 
 #: Labelled documents that the trees are fitted on, about so many at most.
 LABELLED_DOCUMENTS = 20000
@@ -52,12 +53,13 @@ def quality_of(docs: DataFrame, trees: BoostedTrees, text: Column) -> Column:
 
     @F.arrow_udf(f"struct<{fields}, base_failed: boolean, chance: double, kept: boolean>")
     def judge(texts: pa.Array) -> pa.Array:
-        parts = [text_statistics(p["text"]) for p in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        parts = [text_statistics(p["text"]) for p in slices(pa.RecordBatch.from_arrays([texts], ["text"]), size=SMALL_SLICE)]
         parts = parts or [(np.empty((0, len(COUNTS)), np.int64), np.empty((0, len(FEATURES))))]
         counts, features = (np.concatenate(x) for x in zip(*parts))
         words, repeated = counts[:, 0], counts[:, COUNTS.index("n_repeat_words")]
         failed = (words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * words)
         chance = shared.value.probability(features)
+        return_memory()
         columns = [*counts.T.astype(np.int64), failed, chance, ~failed & (chance >= LEAST_CHANCE)]
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], [*COUNTS, "base_failed", "chance", "kept"])
 

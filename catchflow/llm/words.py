@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+#: For work that needs some hundred times a text's size.
+SMALL_SLICE = 1 << 20
 SLICE_ROWS = 1 << 15
 
 _IN_WORD = np.ones(256, bool)
