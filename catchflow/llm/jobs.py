@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catchflow.llm.extraction import extract_text
 from catchflow.llm.fingerprints import fingerprint, lexicon, likeness
+from catchflow.llm.infilling import infill, infilled_digests
 from catchflow.llm.language import language_of, learn_languages
 from catchflow.llm.mixing import mix_sources
 from catchflow.llm.near_duplicates import near_duplicates
@@ -120,3 +121,9 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     """Each document's number of tokens and whether it is over the limit.
     ``tokenizers`` is the folder of tokenizer files, TOKENIZER_DIR by default."""
     return count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the rearranged
+    text and of the one rebuilt from it."""
+    return infilled_digests(infill(_table(spark, folder, "documents")))

@@ -33,16 +33,16 @@ def with_next(rows: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
     return dealt.select("*", *follow).where("not __place.guest").drop("__place")
 
 
-def numbered(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """``rows`` with ``number``, counting from 0 in the given order.
+def numbered(rows: DataFrame, order: list[Column], into: str = "number") -> DataFrame:
+    """``rows`` with the column ``into``, counting from 0 in the given order.
 
     Rows are sorted across partitions once; each partition then counts on from
     the sizes of those before it.
     """
-    sorted_ = rows.orderBy(*order).select("*", F.monotonically_increasing_id().alias("number")).checkpoint()
-    part, row = F.shiftright("number", 33), F.col("number").bitwiseAND((1 << 33) - 1)
+    sorted_ = rows.orderBy(*order).select("*", F.monotonically_increasing_id().alias(into)).checkpoint()
+    part, row = F.shiftright(into, 33), F.col(into).bitwiseAND((1 << 33) - 1)
     before, total = [], 0
     for part_number, count in sorted(tuple(r) for r in sorted_.groupBy(part).count().collect()):
         before += [F.lit(part_number), F.lit(total)]
         total += count
-    return sorted_.withColumn("number", F.create_map(*before)[part] + row) if before else sorted_
+    return sorted_.withColumn(into, F.create_map(*before)[part] + row) if before else sorted_
