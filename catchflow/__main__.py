@@ -103,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
         publish_folder(spark, args.raw, args.out).groupBy("output").count().orderBy("output").show(1000, truncate=False)
     elif args.command == "merge-archives":
         version = merge_new_archives(spark, read_table(spark, args.folder, "landing_archives"), args.table)
-        print(f"merged table at version {version}")
+        print(f"merged table at part {version}")
     else:
         _stream(spark, args)
     return 0

@@ -20,7 +20,7 @@ from catchflow.operators.monthly import aggregate_monthly as aggregate_lines
 from catchflow.operators.monthly import final_note_lines, sort_by_period as sort_periods
 from catchflow.operators.monthly import first_periods as take_first_periods
 from catchflow.sources.transactions import value_measure
-from catchflow.plans import inspect, reports, transactions
+from catchflow.plans import inspect, landing_statistics, prices, reports, transactions, vessels
 from catchflow.session import new_work_folder
 from catchflow.sinks.files import read_csv, read_parquet, write_csv, write_parquet
 from catchflow.sources.tables import read_table
@@ -82,6 +82,48 @@ def late_lines_report(spark: SparkSession, folder: str, days: int = 30) -> DataF
     return note_ops.late_lines_report(_notes(spark, folder), days)
 
 
+def landing_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's landings by species, gear and catch area, with all subtotals."""
+    return landing_statistics.landing_cube(_notes(spark, folder))
+
+
+def landing_weight_outliers(spark: SparkSession, folder: str, spread_factor: float = 1.5) -> DataFrame:
+    """Lines whose weight is far outside the usual range of their species and gear."""
+    return landing_statistics.landing_weight_outliers(_notes(spark, folder), spread_factor)
+
+
+def landing_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of months in which each species' landings kept to one level."""
+    return landing_statistics.landing_change_points(_notes(spark, folder))
+
+
+def reporting_delay_forecast(spark: SparkSession, folder: str, until: str | None = None) -> DataFrame:
+    """Landing months with their totals so far and as they are likely to end."""
+    return landing_statistics.reporting_delay_forecast(_notes(spark, folder), until)
+
+
+def landing_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines without a value, valued at the last known price of their place."""
+    return prices.landing_price_as_of(_notes(spark, folder))
+
+
+def complete_month_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly prices per species and landing place, with missing months filled."""
+    return prices.complete_month_series(_notes(spark, folder))
+
+
+def vessel_trips(spark: SparkSession, folder: str, quiet_days: int = 3) -> DataFrame:
+    """Each vessel's landings grouped into trips."""
+    return vessels.vessel_trips(_notes(spark, folder), quiet_days)
+
+
+def active_vessels(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes monthly vessel summaries per catch area and returns the number of
+    active vessels that they give for months, years, areas and all areas."""
+    summaries = vessels.write_vessel_summaries(_notes(spark, folder), out or new_work_folder(spark, "vessel-summaries"))
+    return vessels.active_vessels(summaries)
+
+
 def drop_invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines with a valid landing date, all columns unchanged."""
     lines = _notes(spark, folder)

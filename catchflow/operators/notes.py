@@ -7,7 +7,7 @@ columns they use and never shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.functions import reference_sql as R
@@ -87,18 +87,52 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     """The lines that pass every check, with values in place of text: whether
     the note is final, the landing instant with its UTC year and month, the
     species trimmed and in lower case, weight and value."""
-    read = lines.select(
-        "line_id", "note_id", "line_no", "doc_type", "landing_date", "vessel_id", "buyer_id", "species", "gear",
-        "catch_area", "landing_place", "round_weight", "first_hand_value",
-    )
-    parsed = with_utc_wall_time(read, "landing_date", "__utc")
+    return _valid_lines(lines).select(*(_typed(name) for name in TYPED_COLUMNS))
+
+
+TYPED_COLUMNS = (
+    "line_id", "note_id", "line_no", "final_note", "landed_at", "year", "month", "vessel_id", "buyer_id", "species", "gear",
+    "catch_area", "landing_place", "weight", "value",
+)
+
+
+def final_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Each final-note line that passes every check, once: line_id and ``columns``.
+
+    Those can be TYPED_COLUMNS, the UTC date ``landed_on``, ``weight_amount`` and
+    ``value_amount`` for exact sums (see :mod:`catchflow.operators.monthly`), and
+    other columns of ``lines``, unchanged. Only what they need is read, and one
+    shuffle of these columns brings copies of a line together.
+    """
+    valid = _valid_lines(spread(filter_final_notes(lines)))
+    return valid.select(*(_typed(name) for name in ("line_id", *columns))).distinct()
+
+
+def _valid_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with parsed dates and numbers, without those that fail a check."""
+    parsed = with_utc_wall_time(lines, "landing_date", "__utc")
     parsed = with_number(with_number(parsed, "round_weight", "weight"), "first_hand_value", "value")
-    valid = filter_derived(parsed, F.col("__utc").isNotNull() & F.col("weight_valid") & F.col("value_valid"))
-    return valid.select(
-        "line_id", "note_id", "line_no", is_final_note("doc_type").alias("final_note"), utc_instant("__utc").alias("landed_at"),
-        F.year("__utc").cast("bigint").alias("year"), F.month("__utc").cast("bigint").alias("month"), "vessel_id", "buyer_id",
-        F.lower(ustrip("species")).alias("species"), "gear", "catch_area", "landing_place", "weight", "value",
-    )
+    return filter_derived(parsed, F.col("__utc").isNotNull() & F.col("weight_valid") & F.col("value_valid"))
+
+
+def _typed(name: str) -> Column:
+    """A column over ``_valid_lines``."""
+    made = {
+        "final_note": lambda: is_final_note("doc_type"),
+        "landed_at": lambda: utc_instant("__utc"),
+        "landed_on": lambda: F.to_date("__utc"),
+        "year": lambda: F.year("__utc").cast("bigint"),
+        "month": lambda: F.month("__utc").cast("bigint"),
+        "species": lambda: F.lower(ustrip("species")),
+        "weight_amount": lambda: _amount("weight"),
+        "value_amount": lambda: _amount("value"),
+    }
+    return made.get(name, lambda: F.col(name))().alias(name)
+
+
+def _amount(number: str) -> Column:
+    exact = F.col(f"{number}_exact")
+    return F.struct(exact.alias("exact"), F.when(exact.isNull(), F.col(number)).alias("large"))
 
 
 def write_typed_lines(lines: DataFrame, path: str, files_per_month: int = 64) -> tuple[DataFrame, DataFrame]:

@@ -1,23 +1,18 @@
-"""Incremental monthly totals over published archives, merged by upsert.
+"""Incremental monthly totals over published archives.
 
-Each run takes the archives that no earlier run took, totals them per
-(archive_year, year, month) and adds the totals into the table, keyed by
-those three columns. The set of archives already taken is stored with each
-snapshot of the table, and both become visible together when the snapshot
-is committed (:class:`~catchflow.sinks.versioned.VersionedTable`). So:
+Each run takes the archives that no earlier run took and adds a part to the
+table: the exact monthly totals of each of these archives. An archive and its
+totals are stored in the same file, so:
 
 * a rerun with no new archives changes nothing;
-* a run that stops before committing leaves the previous snapshot in force,
-  and its rerun takes the same archives again -- nothing is lost or counted
-  twice;
-* after any sequence of runs the table equals the totals over all archives
-  taken, because totals are kept as exact decimals and added exactly.
+* a run that stops early leaves no part, and its rerun takes the same archives
+  again -- nothing is lost or counted twice;
+* the table's totals, added up per archive year and month when it is read, equal
+  those over all archives taken, however they were split into runs.
 
-The new archives are found with an anti-join of the archive_id column
-alone against the archives already taken. Their ids are counted; up to
-:data:`BROADCAST_IDS` of them are broadcast to select the new archives
-without shuffling any archive bytes, beyond that a shuffled semi-join does
-the same. Only the new archives are unpacked.
+New archives are found on the id column alone and picked by broadcasting their
+ids, at most about BROADCAST_IDS at a time, so archive bytes are never shuffled
+and only new archives are unpacked.
 """
 
 from __future__ import annotations
@@ -25,56 +20,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchflow.functions.numbers import TOTAL_TYPE
 from catchflow.operators.monthly import as_double_totals, merge_exact_totals, monthly_transactions
-from catchflow.sinks.versioned import VersionedTable
+from catchflow.sinks.parts import read_parts, write_part
 from catchflow.sources.transactions import archive_records
 
-KEYS = ("archive_year", "year", "month")
-
-# Largest id set broadcast to pick the new archives (8 bytes an id).
+#: Ids broadcast at a time (8 bytes each).
 BROADCAST_IDS = 2_000_000
 
-
-def archive_totals_exact(archives: DataFrame, scan: bool = True) -> DataFrame:
-    """Exact monthly totals per archive year of the given archives; ``scan``
-    says that they are read straight from a table."""
-    typed = archives.withColumn("archive_year", F.col("archive_year").cast("bigint"))
-    records = archive_records(typed, keep=["archive_year"], require=True, scan=scan)
-    return monthly_transactions(records, keys=["archive_year"], exact=True)
+_SCHEMA = (
+    f"archive_id bigint, archive_year bigint, year bigint, month bigint, rundvekt_tonn {TOTAL_TYPE}, "
+    f"forstehandsverdi_nok {TOTAL_TYPE}, rows bigint"
+)
 
 
-def merge_new_archives(spark: SparkSession, archives: DataFrame, table_root: str) -> int | None:
-    """Run once: merge the archives not yet taken into the table.
+def merge_new_archives(spark: SparkSession, archives: DataFrame, table_root: str, at_once: int = BROADCAST_IDS) -> int | None:
+    """Add the archives not yet taken to the table, about ``at_once`` a part.
 
-    Returns the committed version after the run (None while the table is
-    still empty and no archive was given).
+    Returns the number of the table's last part (None while it has none).
     """
-    table = VersionedTable(spark, table_root)
-    current = table.latest_version()
-    ids = archives.select("archive_id")
-    if current is None:
-        if ids.limit(1).count() == 0:
-            return None
-        added = archive_totals_exact(archives)
-        table.commit(added.coalesce(1), 1, extra={"archives": ids})
-        return 1
-    taken = table.read_side("archives", current)
-    new_ids = ids.join(taken, "archive_id", "left_anti")
+    table = read_parts(spark, table_root, _SCHEMA)
+    last = table.agg(F.max("part")).first()[0]
+    new_ids = archives.select("archive_id").join(table.select("archive_id").distinct(), "archive_id", "left_anti")
     count = new_ids.count()
-    if count == 0:
-        return current
-    picker = F.broadcast(new_ids) if count <= BROADCAST_IDS else new_ids
-    added = archive_totals_exact(archives.join(picker, "archive_id", "left_semi"), scan=False)
-    totals = merge_exact_totals(table.read(current).unionByName(added), ["archive_year"])
-    table.commit(totals.coalesce(1), current + 1, extra={"archives": taken.unionByName(new_ids)})
-    return current + 1
+    shares = -(-count // at_once)
+    share = F.pmod(F.xxhash64("archive_id"), F.lit(max(shares, 1)))
+    # Numbered before the first part is written: the table is read again by each.
+    numbered = [((last or 0) + 1 + n, new_ids.where(share == n)) for n in range(shares)]
+    for number, ids in numbered:
+        write_part(_archive_totals(archives, ids), table_root, number)
+        last = number
+    return last
+
+
+def _archive_totals(archives: DataFrame, ids: DataFrame) -> DataFrame:
+    """Exact monthly totals of each archive in ``ids``; one without any kept record
+    has a row without a month, so that it counts as taken."""
+    picked = archives.join(F.broadcast(ids), "archive_id", "left_semi")
+    typed = picked.withColumn("archive_year", F.col("archive_year").cast("bigint"))
+    records = archive_records(typed, keep=["archive_year"], require=True, scan=False)
+    return ids.join(monthly_transactions(records, keys=["archive_id", "archive_year"], exact=True), "archive_id", "left")
 
 
 def read_merged_totals(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current merged table, with sums as doubles."""
-    table = VersionedTable(spark, table_root)
-    current = table.read()
-    if current is None:
-        schema = "archive_year bigint, year bigint, month bigint, rundvekt_tonn double, forstehandsverdi_nok double, rows bigint"
-        return spark.createDataFrame([], schema)
-    return as_double_totals(current, ["archive_year"])
+    """Monthly totals per archive year of all archives taken, with sums as doubles."""
+    totals = read_parts(spark, table_root, _SCHEMA).where("month is not null")
+    return as_double_totals(merge_exact_totals(totals, ["archive_year"]), ["archive_year"])

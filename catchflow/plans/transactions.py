@@ -165,7 +165,8 @@ def write_transactions_monthly(result: DataFrame, out_root: str) -> None:
     Only the archive years present in ``result`` are replaced (dynamic
     partition overwrite); outputs of other years stay as they are.
     """
-    by_year = result.repartition("archive_year").sortWithinPartitions("year", "month")
+    # The writer sorts by its partition column unless the rows are in that order already.
+    by_year = result.repartition("archive_year").sortWithinPartitions("archive_year", "year", "month")
     (
         by_year.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -1,4 +1,4 @@
-"""Streaming monthly totals with upserts into a versioned table.
+"""Streaming monthly totals, kept current in a table.
 
 Input rows (export lines, or whole note files) arrive as a stream. Each
 micro-batch is parsed with the same native expressions as the batch jobs,
@@ -7,24 +7,25 @@ totals in Spark's state store. There is no watermark: a line received
 months after its landing month still updates that month, and the state
 holds one row per month, so it stays small however long the stream runs.
 
-Each micro-batch's changed months are upserted by (year, month) into a
-:class:`~catchflow.sinks.versioned.VersionedTable` whose version is the
-batch id. The stream's checkpoint records progress; after a stop, Spark
-replays the last unfinished batch with the same input and state, and the
-replay rewrites the same snapshot version, so no row is lost or counted
-twice.
+Each micro-batch writes the months it changed as a part of the table that has
+the batch's number; readers take each month from the newest part that has it. The
+stream's checkpoint records progress: after a stop, Spark repeats the last
+unfinished batch with the same input and state, which overwrites the same part,
+so no row is lost or counted twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from catchflow.functions.numbers import TOTAL_TYPE
 from catchflow.operators.monthly import as_double_totals, monthly_transactions
-from catchflow.sinks.versioned import VersionedTable
+from catchflow.sinks.parts import read_parts, write_part
 from catchflow.sources.transactions import note_file_records
 
-KEYS = ("year", "month")
+_SCHEMA = f"year bigint, month bigint, rundvekt_tonn {TOTAL_TYPE}, forstehandsverdi_nok {TOTAL_TYPE}, rows bigint"
 
 
 def landing_lines_totals(lines: DataFrame) -> DataFrame:
@@ -37,19 +38,6 @@ def note_file_totals(note_files: DataFrame) -> DataFrame:
     return monthly_transactions(note_file_records(note_files, require=True), exact=True)
 
 
-def _upsert_into(spark: SparkSession, table_root: str):
-    table = VersionedTable(spark, table_root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.persist()
-        try:
-            table.upsert(updates, KEYS, batch_id + 1)
-        finally:
-            updates.unpersist()
-
-    return upsert
-
-
 def start_upsert_stream(
     totals: DataFrame,
     table_root: str,
@@ -60,10 +48,9 @@ def start_upsert_stream(
 ) -> StreamingQuery:
     """Start writing a streaming monthly totals DataFrame into the table at
     ``table_root`` by upsert, with progress kept under ``checkpoint``."""
-    spark = totals.sparkSession
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_upsert_into(spark, table_root))
+        .foreachBatch(lambda batch, number: write_part(batch, table_root, number))
         .option("checkpointLocation", checkpoint)
     )
     if name:
@@ -74,8 +61,7 @@ def start_upsert_stream(
 
 def read_upserted_totals(spark: SparkSession, table_root: str) -> DataFrame:
     """The current monthly table of an upsert stream, sums as doubles."""
-    current = VersionedTable(spark, table_root).read()
-    if current is None:
-        schema = "year bigint, month bigint, rundvekt_tonn double, forstehandsverdi_nok double, rows bigint"
-        return spark.createDataFrame([], schema)
+    parts = read_parts(spark, table_root, _SCHEMA)
+    newest = F.max_by(F.struct("rundvekt_tonn", "forstehandsverdi_nok", "rows"), "part").alias("newest")
+    current = parts.groupBy("year", "month").agg(newest).select("year", "month", "newest.*")
     return as_double_totals(current)

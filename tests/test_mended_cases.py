@@ -5,6 +5,7 @@ import warnings
 import zipfile
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from catchflow import jobs
@@ -12,9 +13,10 @@ from catchflow.operators.monthly import monthly_transactions
 from catchflow.operators.notes import split_quarantine
 from catchflow.operators.reports import drop_header_rows, drop_unit_cells, drop_unknown_months
 from catchflow.plans import inspect, reports, transactions
-from catchflow.sinks.versioned import SLOTS, VersionedTable
+from catchflow.plans.merge import merge_new_archives, read_merged_totals
+from catchflow.sinks.parts import read_parts, write_part
 from catchflow.sources.files import read_files
-from catchflow.sources.transactions import archive_records
+from catchflow.sources.transactions import archive_records, value_measure
 
 HEAD = "Dokumenttype;Landingsdato;Rundvekt;Førstehandsverdi;Merknad\n"
 
@@ -143,11 +145,48 @@ def test_files_on_storage_become_table_rows(spark, work_dir):
     assert [r.archive_year for r in read_files(spark, work_dir, "landing_archives").collect()] == [2024]
 
 
-def test_a_table_keeps_few_snapshots(spark, work_dir):
-    table = VersionedTable(spark, f"{work_dir}/t")
-    assert table.latest_version() is None
-    for version in range(1, SLOTS + 4):
-        table.upsert(spark.createDataFrame([(version % 3, version)], "k int, v int").coalesce(1), ["k"], version)
-    assert table.latest_version() == SLOTS + 3
-    assert sorted(r.v for r in table.read().collect()) == [SLOTS + 1, SLOTS + 2, SLOTS + 3]
-    assert len(list(Path(f"{work_dir}/t/snapshots").iterdir())) == SLOTS
+def test_a_repeated_part_replaces_itself(spark, work_dir):
+    assert read_parts(spark, f"{work_dir}/t", "k int").count() == 0
+    for part, k in ((1, 5), (2, 6), (2, 7)):
+        write_part(spark.createDataFrame([(k,)], "k int"), f"{work_dir}/t", part)
+    assert sorted(tuple(r) for r in read_parts(spark, f"{work_dir}/t", "k int").collect()) == [(5, 1), (7, 2)]
+
+
+def test_archives_are_merged_once_however_they_are_split(spark, work_dir):
+    table = archive(spark, ("a.csv", HEAD + "0;2024-01-01;2;3;\n"))
+    many = table.drop("archive_id").crossJoin(spark.range(10, 17).withColumnRenamed("id", "archive_id"))
+    none = archive(spark, ("a.csv", HEAD + "5;2024-01-01;1;1;\n"))
+    both = many.unionByName(none)
+    assert merge_new_archives(spark, many.where("archive_id < 12"), work_dir + "/m") == 1
+    last = merge_new_archives(spark, both, work_dir + "/m", at_once=2)
+    assert last > 2 and merge_new_archives(spark, both, work_dir + "/m") == last
+    assert [tuple(r)[1:] for r in read_merged_totals(spark, work_dir + "/m").collect()] == [(2024, 1, 14.0, 21.0, 7)]
+
+
+def test_reports_below_a_folder_named_foreign(spark, work_dir):
+    for name in ("a.csv", "utenland/b.csv"):
+        (Path(work_dir) / "foreign-trade" / name).parent.mkdir(parents=True, exist_ok=True)
+        (Path(work_dir) / "foreign-trade" / name).write_text("x")
+    feeds = {r.path[-5:]: r.feed for r in read_files(spark, f"{work_dir}/foreign-trade", "landing_reports").collect()}
+    assert feeds == {"a.csv": "domestic", "b.csv": "foreign"}
+
+
+def test_yearly_outputs_are_stored_in_order(spark, data_root, work_dir):
+    jobs.transactions_monthly(spark, f"{data_root}/sf0.01", out=work_dir)
+    files = list(Path(work_dir).rglob("*.parquet"))
+    assert files
+    for file in files:
+        stored = pq.read_table(file, columns=["year", "month"], partitioning=None).to_pylist()
+        assert stored == sorted(stored, key=lambda r: (r["year"], r["month"]))
+
+
+def test_files_without_a_value_column_are_worth_nothing(spark):
+    # Made up: one file with values, of which one can't be read, and one without.
+    heads = ["Landingsdato;Forstehandsverdi", "Landingsdato;Rundvekt"]
+    bodies = ["2024-01-01;1 200,5\n2024-01-01;ca 5\n2024-01-01;\n", "2024-01-01;7\n2024-01-01;x\n"]
+    rows = [(n, f"{head}\n{body}".encode()) for n, (head, body) in enumerate(zip(heads, bodies))]
+    found = value_measure(spark.createDataFrame(rows, "file_id long, content binary")).orderBy("file_id", "record_no")
+    assert [tuple(r) for r in found.collect()] == [
+        (0, 1, "forstehandsverdi", 1200.5), (0, 2, "forstehandsverdi", None), (0, 3, "forstehandsverdi", 0.0),
+        (1, 1, None, 0.0), (1, 2, None, 0.0),
+    ]
