@@ -25,13 +25,17 @@ from catchflow.llm.words import slices
 #: share of them; short lines and headings need the larger share.
 TEMPLATE_PAGES, TEMPLATE_SHARE, LINE_SHARE = 10, 0.02, 0.5
 SHARES = 64
+#: Subtrees of all sites' templates that are sent to every task, 8 bytes each. More
+#: of them meet their sites' pages in a shuffle.
+SENT_SUBTREES = 2_000_000
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text and
     n_chars.
 
-    Null and empty pages give an empty text. Pages whose url is null or has no
+    Pages are read in one pass, whatever their markup; a page's tree takes about 20
+    times its size in memory. Null and empty pages give an empty text. Pages whose url is null or has no
     host count as one site. White space within a block becomes one space, and
     blocks are joined by line feeds.
     """
@@ -49,11 +53,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
     templates = common.where(F.col("count") >= least * F.col("pages")).groupBy("host").agg(
         F.collect_list("subtree").alias("templates")
     )
+    size = templates.agg(F.sum(F.size("templates") + 8)).first()[0] or 0
+    if size <= SENT_SUBTREES:
+        found = sited.join(F.broadcast(templates), "host", "left")
+        return _with_texts(found)
     # A host can have very many pages: they are spread over SHARES, and its few
     # templates go to each.
     templates = templates.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     share = F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int")
-    found = sited.withColumn("share", share).join(templates, ["host", "share"], "left").select("page_id", "url", _main_text("html", "templates").alias("text"))
+    return _with_texts(sited.withColumn("share", share).join(templates, ["host", "share"], "left"))
+
+
+def _with_texts(pages: DataFrame) -> DataFrame:
+    found = pages.select("page_id", "url", _main_text("html", "templates").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
 
+# A quote only matters right after an equals sign; a tag cut off by the page's end is
+# a tag. Nothing is tried twice, so the worst markup is read in one pass.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)", re.S
 )
 _ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -32,17 +37,25 @@ MAIN = {"article", "main"}
 WHOLE = {"html", "body"}
 #: Elements that never hold an article's text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "head", "template", "object"} | RAW
-#: The same by words of class, id and role.
+#: The same by names in class, id and role: names of these words alone, or of one
+#: of them and LAYOUT_WORDS, like comment-list, but not like related-work.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo", "banner", "cookie", "cookies", "consent", "gdpr",
     "notice", "popup", "modal", "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "complementary",
     "footer", "contentinfo", "comment", "comments", "disqus", "replies", "share", "sharing", "social", "related", "newsletter",
     "subscribe", "search",
 }
+LAYOUT_WORDS = {
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "form", "global", "group",
+    "inner", "left", "links", "list", "main", "module", "outer", "page", "panel", "posts", "primary", "right", "secondary", "section",
+    "site", "slot", "stories", "top", "unit", "widget", "wrap", "wrapper", "header",
+}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Blocks that carry an article's own text.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt", "dd", "td", "th", "figcaption"}
 LINE_WORDS = 5
+#: An element with so many links, and half its words in them, is told by its shape.
+LIST_LINKS = 3
 
 
 @dataclass
@@ -54,17 +67,39 @@ class Page:
     parents: list[int] = field(default_factory=lambda: [-1])
     aside: list[bool] = field(default_factory=lambda: [False])
     main: list[bool] = field(default_factory=lambda: [False])
+    article: list[bool] = field(default_factory=lambda: [False])
     texts: list[tuple[int, str | None]] = field(default_factory=list)
 
 
+class _Open:
+    """The elements open at a place in the page, and how deep each tag is open."""
+
+    def __init__(self, page: Page):
+        self.page, self.elements, self.depths = page, [0], defaultdict(list)
+
+    def add(self, element: int) -> None:
+        self.depths[self.page.tags[element]].append(len(self.elements))
+        self.elements.append(element)
+
+    def end(self, depth: int) -> None:
+        for element in self.elements[depth:]:
+            self.depths[self.page.tags[element]].pop()
+        del self.elements[depth:]
+
+    def deepest(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element of ``tags``, or 0."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
+
+
 def parse_page(html: str) -> Page:
     """Reads any text; tags left open end with what is around them."""
-    page, open_, at = Page(), [0], 0
+    page, at = Page(), 0
+    open_ = _Open(page)
     while at < len(html):
         found = _MARKUP.search(html, at)
         start = found.start() if found else len(html)
         if start > at:
-            page.texts.append((open_[-1], unescape(html[at:start])))
+            page.texts.append((open_.elements[-1], unescape(html[at:start])))
         if not found:
             break
         at = found.end()
@@ -74,64 +109,60 @@ def parse_page(html: str) -> Page:
         if found[1]:
             _close(page, open_, tag)
             continue
-        _make_room(page, open_, tag)
+        _make_room(open_, tag)
+        parent = open_.elements[-1]
         if tag not in INLINE:
-            page.texts.append((open_[-1], None))
+            page.texts.append((parent, None))
         elif tag == "br":
-            page.texts.append((open_[-1], " "))
+            page.texts.append((parent, " "))
         if tag in VOID:
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        parent = open_[-1]
         within = page.main[parent]
-        words = {w.lower() for m in _ATTRIBUTE.finditer(found[3]) for w in _WORD.findall(m[2] or m[3] or m[4] or "")}
-        if _tells_state(page, tag, parent):
-            words = set()
-        open_.append(len(page.tags))
+        names = set() if _tells_state(page, tag, parent) else _names(found[3])
         page.tags.append(tag)
         page.parents.append(parent)
         # A header within an article holds its title.
-        page.aside.append(tag in ASIDE or bool(words & ASIDE_WORDS) or (not within and (tag == "header" or "header" in words)))
+        head = not within and (tag == "header" or any("header" in name and name <= LAYOUT_WORDS for name in names))
+        page.aside.append(tag in ASIDE or head or any(name & ASIDE_WORDS and name <= ASIDE_WORDS | LAYOUT_WORDS for name in names))
         page.main.append(within or tag in MAIN)
+        page.article.append(page.article[parent] or tag == "article")
+        open_.add(len(page.tags) - 1)
     return page
 
 
+def _names(attributes: str) -> set[frozenset[str]]:
+    """The names in class, id and role, each as the set of its words."""
+    values = (m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes))
+    return {frozenset(map(str.lower, _WORD.findall(name))) for value in values for name in value.split()}
+
+
 def _tells_state(page: Page, tag: str, parent: int) -> bool:
     """Whether an element's class, id and role say how the page or article is shown
     (has-sidebar, comments-open) or name a heading's place, not what it holds."""
     if tag in WHOLE | MAIN:
         # An article within an article can be a comment on it.
-        while tag == "article" and parent > 0:
-            if page.tags[parent] == "article":
-                return False
-            parent = page.parents[parent]
-        return True
+        return not (tag == "article" and page.article[parent])
     return page.main[parent] and (tag in HEADINGS or tag == "p" or (tag in INLINE and page.tags[parent] in HEADINGS))
 
 
-def _close(page: Page, open_: list[int], tag: str) -> None:
-    for depth in range(len(open_) - 1, 0, -1):
-        if page.tags[open_[depth]] == tag:
-            if tag not in INLINE:
-                page.texts.append((open_[depth], None))
-            del open_[depth:]
-            return
-        if page.tags[open_[depth]] in MAIN and tag in INLINE | PROSE:
-            return
+def _close(page: Page, open_: _Open, tag: str) -> None:
+    depth = open_.deepest([tag])
+    if depth and not (tag in INLINE | PROSE and open_.deepest(MAIN) > depth):
+        if tag not in INLINE:
+            page.texts.append((open_.elements[depth], None))
+        open_.end(depth)
 
 
-def _make_room(page: Page, open_: list[int], tag: str) -> None:
-    """End the elements that can't hold a ``tag``."""
-    for depth in range(len(open_) - 1, 0, -1):
-        above = page.tags[open_[depth]]
-        if tag in ENDED_BY.get(above, ()) or (above == "p" and tag not in INLINE):
-            del open_[depth:]
-            return
-        if above in _SCOPES:
-            return
+def _make_room(open_: _Open, tag: str) -> None:
+    """End the innermost element that can't hold a ``tag``."""
+    ended = [above for above, by in ENDED_BY.items() if tag in by] + ["p"] * (tag not in INLINE)
+    depth = open_.deepest(ended)
+    if depth > open_.deepest(_SCOPES):
+        open_.end(depth)
 
 
 def _left_out(page: Page) -> list[bool]:
@@ -147,31 +178,53 @@ def subtree_hashes(page: Page) -> list[int | None]:
     left out anyway. None for elements without text and for those that are never
     a template: an article's own prose and whatever holds an article or the page.
 
+    Outside articles, menus and other lists of links are hashed by their shape and
+    the text around the links, so that they recur though they link elsewhere.
     Headings, parts of a line and lines of under LINE_WORDS words have negative
     hashes: pages of a site share many of them by their subject."""
-    left_out = _left_out(page)
-    content: list[list[str]] = [[] for _ in page.tags]
-    inside: list[list[str]] = [[] for _ in page.tags]
+    left_out, size = _left_out(page), len(page.tags)
+    linked = [tag == "a" for tag in page.tags]
+    for n in range(1, size):
+        linked[n] |= linked[page.parents[n]]
+    links = [int(tag == "a") for tag in page.tags]
+    words, link_words = [0] * size, [0] * size
+    # Parts in reverse order: first an element's children, then its own text.
+    parts: list[list[str]] = [[] for _ in page.tags]
+    shapes: list[list[str]] = [[] for _ in page.tags]
+    own: list[list[str]] = [[] for _ in page.tags]
     for element, text in page.texts:
         if text and not left_out[element] and not text.isspace():
-            inside[element].append(" ".join(text.split()))
-    words = [sum(map(len, map(str.split, texts))) for texts in inside]
+            tokens = text.split()
+            own[element].append(" ".join(tokens))
+            words[element] += len(tokens)
+            link_words[element] += len(tokens) * linked[element]
     holds = [tag in MAIN and not out for tag, out in zip(page.tags, left_out)]
-    out: list[int | None] = [None] * len(page.tags)
-    for n in range(len(page.tags) - 1, 0, -1):
-        parts = inside[n] + content[n][::-1]
-        holds[page.parents[n]] |= holds[n]
-        words[page.parents[n]] += words[n]
-        if parts:
-            digest = blake2b("\0".join((page.tags[n], *parts)).encode("utf-8", "replace"), digest_size=8).digest()
-            content[page.parents[n]].append(digest.hex())
-            if not (holds[n] or page.tags[n] in WHOLE or (page.main[n] and page.tags[n] in PROSE | INLINE)):
-                number = int.from_bytes(digest, "little") >> 1
-                line = page.tags[n] in HEADINGS | INLINE or (page.tags[n] in PROSE | {"tr"} and words[n] < LINE_WORDS)
-                out[n] = ~number if line else number
+    out: list[int | None] = [None] * size
+    for n in range(size - 1, 0, -1):
+        tag, parent = page.tags[n], page.parents[n]
+        holds[parent] |= holds[n]
+        for counts in (words, link_words, links):
+            counts[parent] += counts[n]
+        if not own[n] and not parts[n]:
+            continue
+        digest = _digest(tag, own[n] + parts[n][::-1])
+        parts[parent].append(digest.hex())
+        if not page.main[n]:
+            shape = _digest(f"{tag} shape", dict.fromkeys(([] if linked[n] else own[n]) + shapes[n][::-1]))
+            shapes[parent].append(shape.hex())
+            if links[n] >= LIST_LINKS and 2 * link_words[n] >= words[n]:
+                digest = shape
+        if not (holds[n] or tag in WHOLE or (page.main[n] and tag in PROSE | INLINE)):
+            number = int.from_bytes(digest, "little") >> 1
+            line = tag in HEADINGS | INLINE or (tag in PROSE | {"tr"} and words[n] < LINE_WORDS)
+            out[n] = ~number if line else number
     return out
 
 
+def _digest(tag: str, parts: Iterable[str]) -> bytes:
+    return blake2b("\0".join((tag, *parts)).encode("utf-8", "replace"), digest_size=8).digest()
+
+
 def main_text(page: Page, templates: set[int]) -> str:
     """The article's blocks, one a line. Elements in ``templates`` are left out.
     A page without an article or main element is read as a whole."""

@@ -2,12 +2,14 @@
 
 import hashlib
 import tempfile
+import time
 from base64 import b32encode
 
 import pytest
 
+from catchflow.llm import extraction
 from catchflow.llm.extraction import extract_text
-from catchflow.llm.html import main_text, parse_page
+from catchflow.llm.html import main_text, parse_page, subtree_hashes
 from catchflow.llm.urls import judge_urls, mine_rules
 from catchflow.llm.warc import read_archives, write_archives
 
@@ -28,6 +30,10 @@ PAGE = "page_id long, url string, html string"
         ("<main id=search role=main><h2 id=search>Search</h2><h3><span id=Comments>Comments</span></h3><p class=notice>text</main>", "Search\nComments\ntext"),
         ("<article><p>text</p><article class=comment><p>me too</article><ul class=share><li>mail</ul></article>", "text"),
         ("<body class=has-sidebar><p>text</p><div class=sidebar>menu</div><h2 class=related>More</h2>", "text"),
+        ("<article><p><a title=it's>two</a> <b \"x>three</b> <i class=\"a>b\">four</i></article>", "two three four"),
+        ("<article><p>one <a href=\"http://a.org/", "one"), ("<article><p>one <a href='x' class=\"q r=", "one"),
+        ("<article><section class=related-work><h2>Related work</h2></section><div class='ad-lib theatre'><p>x</div></article>", "Related work\nx"),
+        ("<main><p>x</p><div class=comment-list><p>me too</div><div class=adSlot>buy</div><div id=share_buttons>mail</div></main>", "x"),
         ("", ""), ("plain", "plain"), ("</p></div>", ""), ("<script>never closed", ""),
     ],
 )
@@ -35,6 +41,35 @@ def test_main_text(html, text):
     assert main_text(parse_page(html), set()) == text
 
 
+@pytest.mark.parametrize("part", ["<div>", "<a ", "<a b='", "</p>", "<article>", "<p><b>", "<li>", "<a b=\">", "<!", "&", "<"])
+def test_bad_markup_is_read_in_one_pass(part):
+    """A page of 100,000 nested or unfinished tags takes seconds, not hours."""
+    start = time.perf_counter()
+    page = parse_page("<article><p>text</p>" + part * 100_000 + '"')
+    subtree_hashes(page)
+    main_text(page, set())
+    assert time.perf_counter() - start < 20
+
+
+def test_menus_that_link_elsewhere_are_removed(spark):
+    """Neither article tags nor telling class names: only what recurs tells."""
+    def html(n):
+        links = "".join(f"<li><a href=/{k}>{k * 7919 % 1000} stories</a>" for k in range(n, n + 4 + n % 3))
+        return f"<div><div><b>Our city today</b></div><ul>{links}</ul></div><div><p>Story {n} tells of {n} cats.<p>It ends {n} times.</div><div>Call us on weekdays</div>"
+
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame([(n, f"http://a.org/{n}", html(n)) for n in range(60)], PAGE)).collect()}
+    assert found == {n: f"Story {n} tells of {n} cats.\nIt ends {n} times." for n in range(60)}
+
+
+def test_templates_too_many_to_send_are_shuffled(spark, monkeypatch):
+    pages = [(n % 40, f"http://{n % 3}.org/{n}", f"<div><div>Read our offers now</div><p>story {n}") for n in range(90)] + [(7, None, "x " * 300000)] * 2
+    pages = spark.createDataFrame(pages, PAGE)
+    sent = sorted(map(tuple, extract_text(pages).collect()), key=repr)
+    monkeypatch.setattr(extraction, "SENT_SUBTREES", -1)
+    assert sorted(map(tuple, extract_text(pages).collect()), key=repr) == sent
+    assert (0, "http://0.org/0", "story 0", 7) in sent
+
+
 def test_what_a_site_repeats_is_removed(spark):
     page = "<div><div>Read our offers</div><p>story {0}</p></div>"
     rows = [(n, f"http://a.org/{n}", page.format(n)) for n in range(30)] + [(99, "http://b.org/", page.format(99)), (100, None, None)]
