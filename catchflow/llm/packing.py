@@ -5,10 +5,11 @@ A document goes to the level, or to a new window, that makes the sum of the
 squared counts smallest. That keeps open windows spread over all levels, so
 that sooner or later one of them fits exactly.
 
-Each task packs the documents it reads, online and without a shuffle: the
-windows it holds open are bounded by the levels, not by its input. What is
-still open at the end is poured together, cutting documents where a window is
-full, so a task pads one window at most.
+Each task packs the documents it reads, online and without a shuffle. When more
+than MOST_OPEN windows are open, because their documents are too long to share
+one, half of them are poured together, cutting documents where a window is full.
+The same happens to all that are open at the end, so a task pads one window at
+most. A very long document takes memory for its text and some 20 bytes a word.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from catchflow.llm.memory import return_memory
 from catchflow.llm.words import slices, split_words
 
 WINDOW = 2048
+#: Open windows that a task holds, at most: 32 MB of ids.
+MOST_OPEN = 4096
 #: Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 1 << 21
 
@@ -78,6 +81,7 @@ class Packer:
         self.next_sequence = first_sequence
         self.counts = np.zeros(window + 1, np.int64)
         self.open: dict[int, list[list]] = {}
+        self.n_open = 0
         self.rows: list[tuple] = []
 
     def add(self, key: tuple, ids: np.ndarray) -> None:
@@ -102,19 +106,32 @@ class Packer:
         if level:
             pieces = self.open[level].pop()
             n[level] -= 1
+            self.n_open -= 1
         pieces.append(piece)
         if level + size == self.window:
             self._finish(pieces)
         else:
-            self.open.setdefault(level + size, []).append(pieces)
-            n[level + size] += 1
+            self._hold(pieces)
+            if self.n_open > MOST_OPEN:
+                self.pour(MOST_OPEN // 2)
+
+    def _hold(self, pieces: list[tuple]) -> None:
+        level = sum(len(p[2]) for p in pieces)
+        self.open.setdefault(level, []).append(pieces)
+        self.counts[level] += 1
+        self.n_open += 1
 
     def close(self) -> None:
-        """Fill the fullest open windows with what the emptiest ones hold."""
+        """Finish all windows."""
+        self.pour(0)
+
+    def pour(self, keep: int) -> None:
+        """Fill the fullest open windows with what the emptiest ones hold, until
+        ``keep`` are left."""
         left = [pieces for level in sorted(self.open) for pieces in self.open[level]]
-        self.open, self.counts[:] = {}, 0
+        self.open, self.counts[:], self.n_open = {}, 0, 0
         spare: list[tuple] = []
-        while left or spare:
+        while len(left) > keep or (spare and not keep):
             pieces = left.pop() if left else []
             room = self.window - sum(len(p[2]) for p in pieces)
             while room and (spare or left):
@@ -126,6 +143,8 @@ class Packer:
                     spare.append((key, start + room, ids[room:], total))
                 room -= len(pieces[-1][2])
             self._finish(pieces)
+        for pieces in [*left, *([spare] if spare else [])]:
+            self._hold(pieces)
 
     def _finish(self, pieces: list[tuple]) -> None:
         at = 0

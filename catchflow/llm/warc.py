@@ -28,14 +28,17 @@ DICTIONARY_BYTES = 112 << 10
 SAMPLE_RECORDS, SAMPLE_BYTES = 2000, 16 << 10
 #: Spark's text writer ends every record with this empty skippable frame.
 _BETWEEN = "P*M\x18\0\0\0\0"
+#: Records of an archive, at most. Web pages take about 20 KB each, compressed.
+ARCHIVE_RECORDS = 20000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0, archive_records: int = ARCHIVE_RECORDS) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) below ``path``,
-    in one archive per task, by Spark's own writer and so to any store.
+    in archives of up to ``archive_records`` records, by Spark's own writer and so to
+    any store. A very long page takes a few times its size in memory.
 
     The payload is the html in UTF-8; null gives an empty one. Of records with
     equal payloads of at least ``least_bytes`` bytes the one with the smallest
@@ -56,15 +59,21 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-        head = [DICTIONARY_FRAME.to_bytes(4, "little") + len(dictionary).to_bytes(4, "little") + dictionary]
+        head = DICTIONARY_FRAME.to_bytes(4, "little") + len(dictionary).to_bytes(4, "little") + dictionary
+        count = 0
         for batch in batches:
             for part in slices(batch, "payload"):
-                rows = [compressor.compress(record(row, date)) for row in part.to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(head + rows, pa.binary())], ["frame"])
-                head = []
+                rows = []
+                for row in part.to_pylist():
+                    # The writer begins a new file with this row.
+                    rows += [head] if count % archive_records == 0 else []
+                    rows.append(compressor.compress(record(row, date)))
+                    count += 1
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["frame"])
 
     written = records.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
-    written.write.option("lineSep", _BETWEEN).option("compression", "none").text(path)
+    written = written.write.option("maxRecordsPerFile", archive_records + 1)
+    written.option("lineSep", _BETWEEN).option("compression", "none").text(path)
 
 
 def record(row: dict, date: str) -> bytes:

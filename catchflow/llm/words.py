@@ -20,6 +20,9 @@ SLICE_BYTES = 4 << 20
 SMALL_SLICE = 1 << 20
 SLICE_ROWS = 1 << 15
 
+#: Spans longer than this are hashed one by one, each in one pass.
+LONG_SPAN = 2048
+
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -81,10 +84,15 @@ class Words:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``data[start:end]``, eight bytes at a time; eight
     more bytes must follow the last."""
-    at, left = starts, ends - starts
-    out = mix(left.astype(np.uint64))
+    sizes = ends - starts
+    out = mix(sizes.astype(np.uint64))
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    spans = np.arange(len(at))
+    for n in np.flatnonzero(sizes > LONG_SPAN):
+        parts = eight[starts[n] : ends[n] : 8].copy()
+        parts[-1] &= _FIRST_BYTES[(sizes[n] - 1) % 8 + 1]
+        out[n] ^= np.bitwise_xor.reduce(mix(parts ^ mix(np.arange(len(parts), dtype=np.uint64))))
+    spans = np.flatnonzero(sizes <= LONG_SPAN)
+    at, left = starts[spans], sizes[spans]
     while len(spans):
         out[spans] = mix(out[spans] ^ (eight[at] & _FIRST_BYTES[np.minimum(left, 8)]))
         more = left > 8

@@ -4,6 +4,7 @@ import hashlib
 import tempfile
 import time
 from base64 import b32encode
+from pathlib import Path
 
 import pytest
 
@@ -94,11 +95,13 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found == {n: ["Title\nstory", "no article"][n % 2] for n in range(60)}
 
 
-def test_archives_read_back_as_written(spark):
+@pytest.mark.parametrize("archive_records", [20000, 7])
+def test_archives_read_back_as_written(spark, archive_records):
     rows = [(n, f"http://a.org/{n}", f"<p>page {n} é</p>" * (n + 1)) for n in range(60)]
     rows += [(70, "http://a.org/x\r\ny", rows[5][2]), (71, None, None), (72, "u", ""), (73, "u", "z" * 300000), (None, "u", rows[5][2])]
     path = tempfile.mkdtemp(prefix="archives-") + "/new"
-    write_archives(spark.createDataFrame(rows, PAGE).repartition(3), path, "2024-01-01T00:00:00Z")
+    write_archives(spark.createDataFrame(rows, PAGE).repartition(3), path, "2024-01-01T00:00:00Z", archive_records=archive_records)
+    assert len(list(Path(path).glob("part-*"))) >= len(rows) / archive_records
     found = {r.page_id: tuple(r)[1:] for r in read_archives(spark, path).collect()}
     assert len(found) == len(rows)
     first = {}

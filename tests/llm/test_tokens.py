@@ -1,13 +1,15 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from catchflow.llm import packing
 from catchflow.llm.packing import Packer, pack_documents
 from catchflow.llm.token_counts import count_tokens
+from catchflow.llm.words import span_hashes
 
 PARTS = [
     "'s", "'re", "'r", "'ll", "'l", "'", "''", "'d", "'v", " ", "  ", "\n", "\t", "\u00a0", "\u2028", "\x1c", "\x85", "The", "ing", "\u00e9", "e\u0301",
@@ -79,3 +81,50 @@ def test_a_document_goes_where_the_squares_grow_least():
     packer.add((6, 1), np.ones(6, np.uint32))
     packer.add((4, 1), np.ones(4, np.uint32))
     assert packer.next_sequence == 1 and packer.counts.sum() == 1
+
+
+def plain_level(counts, size, window):
+    """The fill level, 0 for a new window, that makes the sum of squares smallest;
+    of equal ones the fullest."""
+    def squares(level):
+        after = Counter(counts)
+        after[level] -= bool(level)
+        after[level + size] += level + size < window
+        return sum(n * n for n in after.values())
+
+    return min((h for h in range(window - size + 1) if h == 0 or counts[h]), key=lambda h: (squares(h), -h))
+
+
+def test_documents_go_where_the_squares_stay_smallest():
+    draw, packer, counts = random.Random(6), Packer(20), Counter()
+    for n in range(400):
+        size = draw.randint(1, 19)
+        level = plain_level(counts, size, 20)
+        counts[level] -= bool(level)
+        counts[level + size] += level + size < 20
+        packer.add((n, n), np.zeros(size, np.uint32))
+        assert packer.counts.tolist() == [counts[h] for h in range(21)]
+
+
+def test_open_windows_are_bounded(monkeypatch):
+    monkeypatch.setattr(packing, "MOST_OPEN", 50)
+    packer, most = Packer(2048), 0
+    for n in range(3000):
+        packer.add((n, n), np.full(1500, n, np.uint32))
+        most = max(most, sum(map(len, packer.open.values())))
+    packer.close()
+    assert most <= 50 and packer.next_sequence == -(-3000 * 1500 // 2048)
+    lengths = defaultdict(int)
+    for doc, _, length, *_ in packer.rows:
+        lengths[doc] += length
+    assert set(lengths.values()) == {1500} and len(lengths) == 3000
+
+
+def test_long_words_are_hashed_by_all_their_bytes():
+    texts = [b"a" * 5000, b"a" * 5001, b"a" * 4999 + b"b", b"b" + b"a" * 4999, b"ab" * 2500, b"a" * 5000, b"x" * 9 + b"a" * 5000]
+    ends = np.cumsum([len(t) for t in texts])
+    data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
+    starts = ends - [len(t) for t in texts]
+    starts[-1] += 9
+    hashes = span_hashes(data, starts, ends)
+    assert hashes[0] == hashes[5] == hashes[6] and len(set(hashes.tolist())) == 5
