@@ -231,6 +231,11 @@ def exports_against_note_files(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.exports_against_note_files(_archives(spark, folder), _note_files(spark, folder))
 
 
+def latest_landings_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals over exports and daily files, each line as last delivered."""
+    return transactions.latest_landings_monthly(_archives(spark, folder), _note_files(spark, folder))
+
+
 # Reports --------------------------------------------------------------------
 
 def detect_csv_dialect(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from catchflow.functions.numbers import SUM_TYPE, TOTAL_TYPE
 from catchflow.functions.reference_sql import monthly_from, strip
-from catchflow.functions.stages import spread
+from catchflow.functions.stages import filter_derived, spread
 from catchflow.functions.text import ustrip
 from catchflow.operators.monthly import (
     MONTHLY_COLUMNS,
@@ -146,6 +146,36 @@ def exports_against_note_files(archives: DataFrame, note_files: DataFrame) -> Da
     )
 
 
+def latest_landings_monthly(archives: DataFrame, note_files: DataFrame) -> DataFrame:
+    """Monthly totals over the yearly exports and the daily files together, with
+    each line of a sales note as it was last delivered.
+
+    Later deliveries replace earlier ones: by publication or arrival time, then
+    files after exports, then by id and by place in the file. A line whose last
+    delivery is no final note or has no valid date drops out. Records without a
+    note or line number can't be matched, so each counts.
+
+    Only the four cells that totals need are shuffled, with the line's number.
+    """
+    cells = ("landing_date", "doc_type", "round_weight", "first_hand_value")
+    sources = [
+        (archive_records(archives, keep=["published_at"], require=True, line_key=True), "published_at", "archive_id"),
+        (note_file_records(note_files, keep=["arrived_at"], require=True, line_key=True), "arrived_at", "file_id"),
+    ]
+    exports, files = (
+        records.select(
+            "note_no", "line_no", F.struct(*cells).alias("cells"),
+            F.struct(F.unix_micros(at).alias("at"), F.lit(n).alias("source"), F.col(id_).alias("id"), "record_no").alias("delivery"),
+        )
+        for n, (records, at, id_) in enumerate(sources)
+    )
+    both = exports.union(files)
+    known = F.col("note_no").isNotNull() & F.col("line_no").isNotNull()
+    last = filter_derived(both, known).groupBy("note_no", "line_no").agg(F.max_by("cells", "delivery").alias("cells"))
+    lines = last.select("cells.*").union(filter_derived(both, ~known).select("cells.*"))
+    return sort_by_period(monthly_transactions(lines).select(*MONTHLY_COLUMNS))
+
+
 def transactions_monthly(archives: DataFrame) -> DataFrame:
     """Monthly totals per archive year over every archive's chosen member.
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from catchflow.functions.numbers import with_number
 from catchflow.functions.stages import spread
+from catchflow.functions.text import ustrip
+from catchflow.functions.vocabulary import TRANSACTION_ROLES
 from catchflow.operators.columns import bind_roles, normalized, require_roles
 from catchflow.sources.archives import DEFAULT_CHUNK_BYTES, archive_chunks
 from catchflow.sources.delimited import cell, decode_text, explode_records, first_record, split_fields, split_header, with_records
@@ -50,15 +52,21 @@ def archive_tables(archives: DataFrame, keep: Sequence[str] = (), chunk_bytes: i
     )
 
 
-def bound_records(tables: DataFrame, id_col: str, keep: Sequence[str] = (), require: bool = False) -> DataFrame:
+#: The columns that name a line of a sales note.
+LINE_KEY = (("note_no", ("dokumentnummer",)), ("line_no", ("linjenummer",)))
+
+
+def bound_records(tables: DataFrame, id_col: str, keep: Sequence[str] = (), require: bool = False, line_key: bool = False) -> DataFrame:
     """Records with the four bound cells.
 
     Columns: id_col, keep, record_no (1-based within the table row) and
     landing_date, doc_type, round_weight, first_hand_value. A role without
     a column gives null cells, or fails the job with ``require``. A record
-    with more fields than its header fails the job.
+    with more fields than its header fails the job. With ``line_key``, the
+    trimmed note_no and line_no follow (null if blank or without a column).
     """
-    bound = tables.withColumn("_roles", bind_roles(normalized("header")))
+    key = LINE_KEY if line_key else ()
+    bound = tables.withColumn("_roles", bind_roles(normalized("header"), (*TRANSACTION_ROLES, *key)))
     if require:
         bound = require_roles(bound, "_roles", id_col)
     recs = explode_records(bound, SEP, [id_col, *keep, "_roles"], id_col)
@@ -68,20 +76,21 @@ def bound_records(tables: DataFrame, id_col: str, keep: Sequence[str] = (), requ
         cell("fields", F.col("_roles.doc_type")).alias("doc_type"),
         cell("fields", F.col("_roles.weight")).alias("round_weight"),
         cell("fields", F.col("_roles.value")).alias("first_hand_value"),
+        *(F.nullif(ustrip(cell("fields", F.col(f"_roles.{name}"))), F.lit("")).alias(name) for name, _ in key),
     )
 
 
-def note_file_records(note_files: DataFrame, keep: Sequence[str] = (), require: bool = False) -> DataFrame:
+def note_file_records(note_files: DataFrame, keep: Sequence[str] = (), require: bool = False, line_key: bool = False) -> DataFrame:
     """file_id, keep, record_no and the four bound cells of every note file."""
-    return bound_records(note_file_tables(note_files, keep), "file_id", keep, require)
+    return bound_records(note_file_tables(note_files, keep), "file_id", keep, require, line_key)
 
 
 def archive_records(archives: DataFrame, keep: Sequence[str] = (), require: bool = False,
-                    chunk_bytes: int = DEFAULT_CHUNK_BYTES, scan: bool = True) -> DataFrame:
+                    chunk_bytes: int = DEFAULT_CHUNK_BYTES, scan: bool = True, line_key: bool = False) -> DataFrame:
     """archive_id, keep, record_no (1-based in the member) and the four bound
     cells of every archive's chosen member."""
     tables = archive_tables(archives, list(keep), chunk_bytes=chunk_bytes, scan=scan)
-    records = bound_records(tables, "archive_id", ["first_record", *keep], require)
+    records = bound_records(tables, "archive_id", ["first_record", *keep], require, line_key)
     return records.withColumn("record_no", F.col("record_no") + F.col("first_record")).drop("first_record")
 
 

@@ -6,10 +6,13 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from catchflow.operators.notes import quarantine_invalid_notes, write_typed_lines
 from catchflow.plans import reports, transactions
 from catchflow.plans.publish import publish_folder
 from catchflow.sources.tables import read_table
+from tests.plain_rules import chosen_member, missing, monthly, records, transaction_records
 from tests.test_files import CODED, REPORT, REPORT_MONTHLY, TX, TX_MONTHLY, archives, monthly_rows, note_files, zipped
 
 
@@ -79,3 +82,34 @@ def test_publishing_a_folder_twice_gives_the_same(spark, tmp_path):
     assert {r[0] for r in first} == {"monthly_2024", "landings_no_monthly", "landings_foreign_monthly"}
     empty = spark.read.parquet(str(out / "monthly_2019.parquet"))
     assert empty.count() == 0 and empty.columns == ["year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows"]
+
+
+def test_lines_count_as_last_delivered(spark, data_root):
+    """Held against a plain fold over all deliveries in order."""
+    for folder in ("sf0.001", "sf0.01"):
+        exports, files = (read_table(spark, f"{data_root}/{folder}", t) for t in ("landing_archives", "note_files"))
+        member = lambda blob: (lambda file, name: file.read(name).decode("utf-8-sig"))(*chosen_member(blob))
+        deliveries = [(r.published_at, 0, r.archive_id, member(r.content)) for r in exports.collect()]
+        deliveries += [(r.arrived_at, 1, r.file_id, r.content.decode("utf-8-sig")) for r in files.collect()]
+        lines, totals = {}, {}
+        for *delivery, text in sorted(deliveries):
+            names = [n.strip().lower() for n in records(text, ";")[0]]
+            for n, (row, record) in enumerate(zip(records(text, ";")[1:], transaction_records(text), strict=True)):
+                key = tuple((missing(row[names.index(c)]) or "").strip() for c in ("dokumentnummer", "linjenummer"))
+                lines[key if all(key) else (*delivery, n)] = record
+        for (year, month), (weight, value, count) in monthly(lines.values()).items():
+            totals[year, month] = weight, value, count
+        found = transactions.latest_landings_monthly(exports, files).collect()
+        assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == totals
+
+
+def test_a_later_delivery_can_withdraw_a_line(spark):
+    # Made up: line 1 is corrected and line 2 cancelled in the second file.
+    head = "Dokumentnummer;Linjenummer;Dokumenttype;Landingsdato;Rundvekt\n"
+    first = head + "7;1;0;2024-01-02;10\n7;2;0;2024-01-02;20\n;1;0;2024-01-02;5\n;1;0;2024-01-02;5\n"
+    files = note_files(spark, first.encode(), (head + " 7 ;1;0;2024-02-01;11\n7;2;3;2024-01-02;x\n").encode())
+    files = files.withColumn("arrived_at", F.timestamp_seconds("file_id"))
+    export = archives(spark, (2024, zipped(("a.csv", (head + "7;1;0;2024-01-02;99\n").encode()))))
+    export = export.withColumn("published_at", F.timestamp_seconds(F.lit(0)))
+    found = transactions.latest_landings_monthly(export, files).collect()
+    assert [tuple(r) for r in found] == [(2024, 1, 10.0, 0.0, 2), (2024, 2, 11.0, 0.0, 1)]
