@@ -14,6 +14,7 @@ most. A very long document takes memory for its text and some 20 bytes a word.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchflow.llm.memory import return_memory
-from catchflow.llm.words import slices, split_words
+from catchflow.llm.words import Words, slices, split_words
 
 WINDOW = 2048
 #: Open windows that a task holds, at most: 32 MB of ids.
@@ -33,6 +34,9 @@ MOST_OPEN = 4096
 #: Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 1 << 21
 
+_LETTER_OR_DIGIT = np.array([byte < 0x80 and chr(byte).isalnum() for byte in range(256)])
+_SYMBOL = np.array([0x20 < byte < 0x7F for byte in range(256)]) & ~_LETTER_OR_DIGIT
+
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "doc_row long"
@@ -165,11 +169,14 @@ class WordIds:
     """Token ids of texts, looked up word by word.
 
     Texts repeat most of their words, so each distinct word is encoded once
-    and remembered by its 64-bit hash, up to REMEMBERED_WORDS. An instance
-    serves one task, so that its memory ends with it.
+    and remembered by its 64-bit hash, up to REMEMBERED_WORDS; punctuation behind
+    a word counts as a word of its own. An instance serves one task, so that its
+    memory ends with it.
     """
 
     def __init__(self, path: str):
+        # A task has one core; threads of the tokenizer would only wait for it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -179,11 +186,19 @@ class WordIds:
         # tokenizer does no more to them than to lower their case.
         self.model = Tokenizer(self.tokenizer.model)
         self.letters_direct = all(
-            self.tokenizer.encode(w, add_special_tokens=False).ids == self.model.encode(w.lower()).ids
+            self._full(w) == self.model.encode(w.lower()).ids
             for w in ("a", "The", "WORDS", "unbelievable", "qzxv", "McDonald")
         )
+        self.symbols_apart = all(
+            self._full(word + symbols) == self._full(word) + self._full(symbols)
+            for word in ("a", "The", "qzxv", "x9")
+            for symbols in (".", ",", '."', "'", "...", "###", ")-(")
+        )
         self._forget()
 
+    def _full(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self.known, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
@@ -191,6 +206,8 @@ class WordIds:
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and each text's bounds."""
         words = split_words(texts)
+        if self.symbols_apart:
+            words = cut_symbols(words)
         if not len(words.starts):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
@@ -221,3 +238,16 @@ class WordIds:
         known = np.concatenate((self.known, hashes))
         order = np.argsort(known, kind="stable")
         self.known, self.place = known[order], np.concatenate((self.place, place))[order]
+
+
+def cut_symbols(words: Words) -> Words:
+    """The words with the ASCII symbols at their end as words of their own, where
+    no other symbol stands before them and an ASCII letter or digit right before."""
+    seen = np.cumsum(_SYMBOL[words.data], dtype=np.int32)
+    at = np.flatnonzero(_SYMBOL[words.data[words.ends - 1]] & ~_SYMBOL[words.data[words.starts]])
+    earlier = seen[words.starts[at]]
+    cuts = words.ends[at] - (seen[words.ends[at] - 1] - earlier)
+    apart = (seen[cuts - 1] == earlier) & _LETTER_OR_DIGIT[words.data[cuts - 1]]
+    at, cuts = at[apart], cuts[apart]
+    starts, ends = np.insert(words.starts, at + 1, cuts), np.insert(words.ends, at, cuts)
+    return Words(words.data, words.offsets, starts, ends, words.bounds + np.searchsorted(at, words.bounds))

@@ -13,7 +13,7 @@ from catchflow.llm.words import span_hashes
 
 PARTS = [
     "'s", "'re", "'r", "'ll", "'l", "'", "''", "'d", "'v", " ", "  ", "\n", "\t", "\u00a0", "\u2028", "\x1c", "\x85", "The", "ing", "\u00e9", "e\u0301",
-    "\u65e5\u672c", "23", "\u00b2", "----", "!!", "<|endoftext|>", "<|endo", "\U0001f600", "aaaaaaa", "=", "xyzzy", "Q", "McX,", "a.b",
+    "\u65e5\u672c", "23", "\u00b2", "----", "!!", "<|endoftext|>", "<|endo", "\U0001f600", "aaaaaaa", "=", "xyzzy", "Q", "McX,", "a.b", "\x7f,",
 ]
 
 
