@@ -20,7 +20,7 @@ from catchflow.operators.monthly import aggregate_monthly as aggregate_lines
 from catchflow.operators.monthly import final_note_lines, sort_by_period as sort_periods
 from catchflow.operators.monthly import first_periods as take_first_periods
 from catchflow.sources.transactions import value_measure
-from catchflow.plans import inspect, landing_statistics, prices, reports, transactions, vessels
+from catchflow.plans import buyers, inspect, landing_statistics, prices, reports, transactions, vessels
 from catchflow.session import new_work_folder
 from catchflow.sinks.files import read_csv, read_parquet, write_csv, write_parquet
 from catchflow.sources.tables import read_table
@@ -124,6 +124,11 @@ def active_vessels(spark: SparkSession, folder: str, out: str | None = None) ->
     return vessels.active_vessels(summaries)
 
 
+def buyer_concentration(spark: SparkSession, folder: str, largest: int = 3) -> DataFrame:
+    """How the value landed at each place in a year is shared among its buyers."""
+    return buyers.buyer_concentration(_notes(spark, folder), largest)
+
+
 def drop_invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines with a valid landing date, all columns unchanged."""
     lines = _notes(spark, folder)

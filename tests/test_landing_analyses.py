@@ -11,7 +11,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from catchflow.plans import landing_statistics, prices, vessels
+from catchflow.plans import buyers, landing_statistics, prices, vessels
 from catchflow.plans.landing_statistics import level_spans
 from tests.plain_rules import basic_number, exact, utc_time
 
@@ -126,6 +126,30 @@ def test_active_vessels(notes, lines, work_dir):
         assert abs(found[key] - len(names)) <= (0 if len(names) <= 20 else 0.1 * len(names))
 
 
+def test_buyers(notes, lines):
+    wanted = {}
+    known = (r for r in lines if r["landing_place"] is not None and r["buyer_id"] is not None)
+    for key, rows in grouped(known, lambda r: (r["landing_place"], r["at"].year)).items():
+        values = {buyer: total(bought, 1) for buyer, bought in grouped(rows, lambda r: r["buyer_id"]).items()}
+        ranked = sorted((-value, buyer) for buyer, value in values.items() if value > 0)
+        if ranked:
+            whole = -sum(value for value, _ in ranked)
+            shares = [-value / whole for value, _ in ranked]
+            wanted[key] = len(ranked), whole, ranked[0][1], shares[0], sum(shares[:2]), sum(s * s for s in shares)
+    assert any(len(values) and values[0] > 2 for values in wanted.values())
+    close({tuple(r)[:2]: tuple(r)[2:] for r in buyers.buyer_concentration(notes, largest=2).collect()}, wanted)
+
+
+def test_equal_buyers(spark):
+    # Made-up lines: equal buyers, one who only returned goods, and lines without a buyer or place.
+    rows = [("b", "p", "10"), ("a", "p", "4"), ("a", "p", "6"), ("c", "p", "-5"), (None, "p", "99"), ("a", None, "99"), ("c", "q", "0")]
+    table = spark.createDataFrame(
+        [(n, "0", "2023-05-01", "1", value, buyer, place) for n, (buyer, place, value) in enumerate(rows)],
+        "line_id long, doc_type string, landing_date string, round_weight string, first_hand_value string, buyer_id string, landing_place string",
+    )
+    assert [tuple(r) for r in buyers.buyer_concentration(table).collect()] == [("p", 2023, 2, 20.0, "a", 0.5, 1.0, 0.5)]
+
+
 def test_price_series(notes, lines):
     priced = [r for r in lines if r["weight"] > 0 and r["value"] > 0 and r["landing_place"] is not None]
     known = defaultdict(dict)
@@ -209,6 +233,7 @@ def test_lasting_changes(spark, notes):
 def test_no_lines(notes, work_dir):
     none = notes.where("false")
     for job in (landing_statistics.landing_cube, landing_statistics.landing_weight_outliers, landing_statistics.landing_change_points,
-                landing_statistics.reporting_delay_forecast, prices.landing_price_as_of, prices.complete_month_series, vessels.vessel_trips):
+                landing_statistics.reporting_delay_forecast, prices.landing_price_as_of, prices.complete_month_series, vessels.vessel_trips,
+                buyers.buyer_concentration):
         assert job(none).count() == 0
     assert vessels.active_vessels(vessels.write_vessel_summaries(none, work_dir)).count() == 0
