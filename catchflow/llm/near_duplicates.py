@@ -8,9 +8,12 @@ full shingle sets.
 
 A star can miss a link between two members that are both unlike its centre.
 Buckets whose members are still in different components are therefore checked
-once more: the texts of such a group are dealt into blocks, every two blocks
-meet in one task, and shingle sets are compared there by counting common
-shingles. Only confirmed links leave the task.
+once more. Texts that share most of a template, yet are not alike enough, can make
+such a group very large. It is first split by rare shingles: two texts can only be
+linked if they share one of their rarest shingles, so a template alone no longer
+holds them together. What is left of a group is dealt into blocks, every two blocks
+meet in one task, and shingle sets are compared there by counting common shingles.
+Only confirmed links leave the task.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from catchflow.llm.components import connected_components
 from catchflow.llm.memory import return_memory
-from catchflow.llm.minhash import band_keys, shingle_sets, signatures
+from catchflow.llm.minhash import HASH_BITS, band_keys, shingle_sets, signatures
 from catchflow.llm.tables import written
 from catchflow.llm.words import SMALL_SLICE, mix, slices
 
@@ -35,6 +38,8 @@ SIMILAR_PERCENT = 75
 BLOCK_TEXTS = 512
 #: Shingles compared at once there; with BLOCK_TEXTS it bounds a task's memory.
 _COLUMNS = 8192
+#: Counters that tell rare shingles from frequent ones: 2 to this power.
+_COUNTER_BITS = 18
 
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -133,24 +138,87 @@ def _links_missed(texts: DataFrame, members: DataFrame, links: DataFrame) -> Dat
     groups = connected_components(members.select(F.col("id").alias("a"), F.col("centre").alias("b")))
     now = connected_components(links)
     placed = groups.withColumnRenamed("component", "grp").join(now, "id", "left")
-    placed = placed.select("id", "grp", F.coalesce("component", "id").alias("component"))
-    # Stars have tested all there is between two texts, or where one component is left.
-    mixed = (
-        placed.groupBy("grp")
-        .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("size > 2 and low != high")
-        .select("grp", F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = placed.join(mixed, "grp").withColumn("block", block).withColumn("other", other)
-    dealt = dealt.select(
+    placed = _unsettled(placed.select("id", "grp", F.coalesce("component", "id").alias("component"))).checkpoint()
+    large = placed.where(F.col("size") > BLOCK_TEXTS)
+    if not large.isEmpty():
+        placed = placed.where(F.col("size") <= BLOCK_TEXTS).union(_unsettled(_split_by_rare_shingles(texts, large)))
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
+    dealt = placed.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "id", "component", "grp", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
-    rows = dealt.join(texts, dealt.id == texts.doc_id).select("id", "component", "grp", "block", "i", "j", "text")
+    rows = dealt.join(texts.select("doc_id", "text"), dealt.id == texts.doc_id).drop("doc_id")
     return rows.groupBy("grp", "i", "j").applyInPandas(_block_links, "a long, b long")
 
 
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """(id, grp, component, size) of the groups in which a link may be missing.
+    Stars have tested all there is between two texts, or where one component is left."""
+    sizes = placed.groupBy("grp").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(sizes.where("size > 2 and low != high"), "grp").select("id", "grp", "component", "size")
+
+
+def _split_by_rare_shingles(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` in smaller groups (id, grp, component), without
+    those that no missing link can end in.
+
+    With all shingles in one order, two texts that are alike enough share one
+    among the first of both. The order only decides how well groups split: rare
+    shingles come first, by counters of a fixed number.
+    """
+    rows = written(placed.join(texts.select("doc_id", "text"), placed.id == texts.doc_id).drop("doc_id", "size"), "large-groups")
+    counted = rows.select("text").mapInArrow(_shingle_counts, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    counted = counted.toPandas()
+    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+    counts[counted["counter"]] = counted["n"]
+    rare = rows.mapInArrow(lambda batches: _rare_shingles(batches, counts), "id long, component long, key long, leads boolean")
+    rare = written(rare, "rare-shingles")
+    shared = rare.groupBy("key").agg(
+        F.min("id").alias("centre"), F.bool_or("leads").alias("leads"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    shared = shared.where("leads and low != high").select("key", "centre")
+    together = connected_components(rare.join(shared, "key").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    return together.withColumnRenamed("component", "grp").join(placed.select("id", "component"), "id").select("id", "grp", "component")
+
+
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(HASH_BITS - _COUNTER_BITS)).astype(np.int64)
+
+
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+    for batch in batches:
+        for part in slices(batch, size=SMALL_SLICE):
+            counts += np.bincount(_counters(shingle_sets(part["text"])[0]), minlength=len(counts))
+        return_memory()
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["counter", "n"])
+
+
+def _rare_shingles(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text, as many as it takes for a text alike
+    enough to share one. ``leads`` marks those that suffice for the smaller set
+    of the two."""
+    for batch in batches:
+        for part in slices(batch, size=SMALL_SLICE):
+            sets, bounds = shingle_sets(part["text"])
+            sizes = np.diff(bounds)
+            owner, uses = np.repeat(np.arange(len(sizes)), sizes), counts[_counters(sets)]
+            order = np.lexsort((sets, uses, owner))
+            place = np.arange(len(sets)) - bounds[owner]
+            # Common shingles needed: of the larger set, and of the smaller one.
+            larger = -(-SIMILAR_PERCENT * sizes // 100)
+            smaller = -(-2 * SIMILAR_PERCENT * sizes // (100 + SIMILAR_PERCENT))
+            # A counter of 1 belongs to a shingle that no other text has.
+            kept = (place <= (sizes - larger)[owner]) & (uses[order] > 1)
+            owner, place, rare = owner[kept], place[kept], sets[order][kept]
+            key = mix(rare ^ mix(part["grp"].to_numpy().view(np.uint64))[owner]).view(np.int64)
+            columns = [part["id"].take(pa.array(owner)), part["component"].take(pa.array(owner)), pa.array(key)]
+            leads = pa.array(place <= (sizes - smaller)[owner])
+            yield pa.RecordBatch.from_arrays([*columns, leads], ["id", "component", "key", "leads"])
+        return_memory()
+
+
 def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between the texts of one block, or of two, that lie in different
     components."""

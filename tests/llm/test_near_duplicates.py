@@ -45,6 +45,21 @@ def test_groups_equal_those_of_all_pairs(spark, prose, monkeypatch, block_texts)
     }
 
 
+def test_a_shared_template_does_not_hold_a_group_together(spark, prose, monkeypatch):
+    """Texts that are four fifths template are not alike enough. Only two of them,
+    which differ in a word, are left to compare; stars may have missed their link."""
+    monkeypatch.setattr(module, "BLOCK_TEXTS", 8)
+    template = prose(160, 1)
+    texts = {n: f"{template} {' '.join(f'own{n}x{k}' for k in range(40))}" for n in range(300)}
+    texts[300] = texts[299].replace("own299x39", "other")
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    placed = rows.select("doc_id", "doc_id", "doc_id").toDF("id", "grp", "component").selectExpr("id", "0L grp", "component", "301L size")
+    left = module._split_by_rare_shingles(rows, placed).collect()
+    assert {(r.id, r.grp, r.component) for r in left} == {(299, 299, 299), (300, 299, 300)}
+    found = near_duplicates(rows).where("not kept").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(300, 299)]
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = near_duplicates(odd_documents).collect()
     assert len(found) == odd_documents.count()
