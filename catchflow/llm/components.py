@@ -34,7 +34,8 @@ def _ordered(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a"))
     lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return _ordered(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+    # Repeated links do no harm here; the small star drops them.
+    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -70,12 +70,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     candidates = written(
         texts.join(bucketed, texts.doc_id == bucketed.id, "left_semi").dropDuplicates(["doc_id"]), "candidates"
     )
-    links = _confirmed(candidates, stars).checkpoint()
-    links = links.union(_links_missed(candidates, members, links)).checkpoint()
+    linked = connected_components(_confirmed(candidates, stars))
+    missed = _links_missed(candidates, members, linked)
     # Equal sets hang on their class; classes hang together by the links.
     copies = profiles.join(classes, ["set_a", "set_b"]).where("doc_id != class_id")
     copies = copies.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
-    groups = connected_components(links)
+    groups = connected_components(linked.toDF("a", "b").union(missed))
     copied = copies.join(groups, copies.b == groups.id, "left").select("a", F.coalesce("component", "b").alias("component"))
     found = groups.union(copied).groupBy("id").agg(F.min("component").alias("component"))
     out = profiles.join(found, profiles.doc_id == found.id, "left")
@@ -133,11 +133,11 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return_memory()
 
 
-def _links_missed(texts: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
-    """Confirmed links between texts that share buckets but not yet a component."""
+def _links_missed(texts: DataFrame, members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Confirmed links between texts that share buckets but not yet a component
+    of ``linked``."""
     groups = connected_components(members.select(F.col("id").alias("a"), F.col("centre").alias("b")))
-    now = connected_components(links)
-    placed = groups.withColumnRenamed("component", "grp").join(now, "id", "left")
+    placed = groups.withColumnRenamed("component", "grp").join(linked, "id", "left")
     placed = _unsettled(placed.select("id", "grp", F.coalesce("component", "id").alias("component"))).checkpoint()
     large = placed.where(F.col("size") > BLOCK_TEXTS)
     if not large.isEmpty():
