@@ -22,8 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, state = state, _state(edges)
         if state == before:
             break
-    ids = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return ids.union(edges.select("b", "b")).distinct()
+    return _both(edges, ("a", "b"), ("b", "b")).toDF("id", "component").distinct()
+
+
+def _both(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """(a, b) for each of the named ``pairs`` of columns, from one pass over ``rows``."""
+    ends = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]
+    return rows.select(F.explode(F.array(*ends)).alias("ends")).select("ends.*")
 
 
 def _ordered(links: DataFrame) -> DataFrame:
@@ -32,7 +37,7 @@ def _ordered(links: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select("b", "a"))
+    both = _both(edges, ("a", "b"), ("b", "a"))
     lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
     # Repeated links do no harm here; the small star drops them.
     return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
@@ -40,8 +45,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return _ordered(moved.union(lowest.select("a", "low")))
+    return _ordered(_both(edges.join(lowest, "a"), ("b", "low"), ("a", "low")))
 
 
 def _state(edges: DataFrame) -> tuple:
