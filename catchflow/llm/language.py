@@ -24,8 +24,10 @@ from catchflow.llm.memory import return_memory
 from catchflow.llm.words import slices, utf8
 
 ORDER = 3
-#: Labelled documents learned from, about so many per language.
-DOCUMENTS_PER_LANGUAGE = 2000
+#: A language with more different grams than this, as noise among its texts makes them,
+#: has those rarer than one in so many bytes counted by their last SHORT_GRAM bytes.
+MOST_GRAMS = 1 << 19
+SHORT_GRAM = 2
 UNDETERMINED = "und"
 #: A text is foreign if a byte of it costs more than so many times what is usual
 #: for labelled texts of the language that suits it best.
@@ -37,6 +39,9 @@ PIECE = 64
 #: Texts scored at once: each byte takes about 40 bytes of memory meanwhile.
 SCORED_BYTES = 1 << 19
 
+#: Different grams that a task counts before it hands them on.
+COUNTED_GRAMS = 1 << 20
+
 _HASH_BITS = 20
 _FACTOR = np.uint32(0x9E3779B1)
 
@@ -68,22 +73,29 @@ class LanguageModel:
 
     @classmethod
     def from_counts(cls, counts: pd.DataFrame) -> LanguageModel:
-        """``counts``: lang, gram and n."""
+        """``counts``: lang, gram and n; also ``known``, the number of a gram's
+        last bytes that were kept, if some are shorter. Contexts longer than
+        that count the short grams as escapes, each its share of them."""
         languages = sorted(counts["lang"].unique())
         model = cls(languages, [], [], [], [])
-        column = np.searchsorted(np.array(languages, object), counts["lang"].to_numpy(object)) if len(counts) else []
+        column = pd.Categorical(counts["lang"], languages).codes.astype(np.int64)
         gram, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
+        known = np.broadcast_to(counts.get("known", ORDER + 1), len(counts))
+        size = np.bincount(column, n, len(languages))
         for order in range(ORDER + 1):
-            codes, at = np.unique(gram & ((1 << (8 * (order + 1))) - 1), return_inverse=True)
+            whole = known > order
+            ends = gram[whole] & ((1 << (8 * (order + 1))) - 1)
+            codes = np.unique(np.append(ends, 0))  # never empty
             seen = np.zeros((len(codes), len(languages)))
-            np.add.at(seen, (at, column), n)
+            np.add.at(seen, (np.searchsorted(codes, ends), column[whole]), n[whole])
             contexts, of = np.unique(codes >> 8, return_inverse=True)
             total, kinds = np.zeros((2, len(contexts), len(languages)))
             np.add.at(total, of, seen)
             np.add.at(kinds, of, seen > 0)
             with np.errstate(divide="ignore", invalid="ignore"):
-                escapes = np.where(total > 0, np.log2((total + kinds) / kinds), 0)
-                own = np.log2((total + kinds)[of] / seen)
+                left = kinds + total * (size / seen.sum(0) - 1)
+                escapes = np.where(total > 0, np.log2((total + left) / left), 0)
+                own = np.log2((total + left)[of] / seen)
             shorter = model.lengths(order - 1, codes & ((1 << (8 * order)) - 1))
             model.codes.append(codes.astype(np.uint32))
             model.bits.append(np.where(seen > 0, own, escapes[of] + shorter))
@@ -141,34 +153,51 @@ class LanguageModel:
         return (codes * _FACTOR) >> np.uint32(32 - _HASH_BITS)
 
 
-def learn_languages(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
-    """A model of the languages in ``labelled`` (doc_id, text, lang).
+def learn_languages(labelled: DataFrame) -> LanguageModel:
+    """A model of the languages in ``labelled`` (text, lang).
 
-    Whole texts are counted in Spark; about ``per_language`` documents of each
-    language are taken, chosen by a hash of their id, which bounds what the
-    driver gathers. Rows without text or language are passed over.
+    Every byte of every text is counted, in Spark; the driver gathers one number
+    for each gram of a language. What it gathers is bounded by MOST_GRAMS, however
+    noisy the texts are. Rows without text or language are passed over.
     """
-    counts = _drawn(labelled, per_language).select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
-    return LanguageModel.from_counts(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-
-
-def _drawn(labelled: DataFrame, per_language: int) -> DataFrame:
-    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    shares = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
+    counts = labelled.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts.persist()  # used twice
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"), F.count("*").alias("kinds"))
+    rare = (F.col("kinds") > MOST_GRAMS) & (F.col("n") * MOST_GRAMS < F.col("size"))
     # The model has a column per language anyway, so their table is small.
-    return labelled.join(F.broadcast(shares), "lang").where(drawn)
+    known = counts.join(F.broadcast(sizes), "lang").select(
+        "lang", "n", F.when(rare, SHORT_GRAM).otherwise(ORDER + 1).alias("known"),
+        F.when(rare, F.col("gram").bitwiseAND((1 << (8 * SHORT_GRAM)) - 1)).otherwise(F.col("gram")).alias("gram"),
+    )
+    model = LanguageModel.from_counts(known.groupBy("lang", "known", "gram").agg(F.sum("n").alias("n")).toPandas())
+    counts.unpersist()
+    return model
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            languages = part["lang"].dictionary_encode()
-            for n, language in enumerate(languages.dictionary.to_pylist()):
-                texts = part["text"].filter(pa.array(languages.indices.to_numpy(zero_copy_only=False) == n))
-                codes, counts = np.unique(grams(*utf8(texts)), return_counts=True)
-                columns = [pa.array([language] * len(codes), pa.string()), pa.array(codes.astype(np.int64)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+    held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    for part in (part for batch in batches for part in slices(batch)):
+        languages = part["lang"].dictionary_encode()
+        for n, language in enumerate(languages.dictionary.to_pylist()):
+            texts = part["text"].filter(pa.array(languages.indices.to_numpy(zero_copy_only=False) == n))
+            codes, counts = np.unique(grams(*utf8(texts)), return_counts=True)
+            if language in held:
+                before, so_far = held[language]
+                codes, at = np.unique(np.concatenate([before, codes]), return_inverse=True)
+                counts = np.bincount(at, np.concatenate([so_far, counts])).astype(np.int64)
+            held[language] = codes, counts
+        if sum(len(codes) for codes, _ in held.values()) > COUNTED_GRAMS:
+            yield from _count_rows(held)
+            held = {}
+    yield from _count_rows(held)
+    return_memory()
+
+
+def _count_rows(held: dict[str, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for language, (codes, counts) in held.items():
+        columns = [pa.array([language] * len(codes), pa.string()), pa.array(codes.astype(np.int64)), pa.array(counts)]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
 
 def language_of(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
@@ -212,8 +241,9 @@ def _judge(model: LanguageModel, texts: pa.Array) -> np.ndarray:
 
 
 def known_language_of(docs: DataFrame) -> Column:
-    """As ``language_of``, for the very documents (doc_id, text, lang) that are
-    learned from. Texts foreign to all languages are UNDETERMINED.
+    """As ``language_of``, for the very documents (text, lang) that are learned
+    from. Texts foreign to all languages are UNDETERMINED; what a byte usually
+    costs is the median over all texts labelled with the language found.
 
     A model finds every text it has learned from likely, gibberish too. So each
     half of the texts is judged by what the other half taught; equal texts are in
@@ -224,8 +254,10 @@ def known_language_of(docs: DataFrame) -> Column:
     models = [learn_languages(docs.where(half != n)) for n in (0, 1)]
     first, second = (language_of(docs, model, F.when(half == n, F.col("text"))) for n, model in enumerate(models))
     found = F.when(half == 0, first).otherwise(second)
-    judged = _drawn(docs, DOCUMENTS_PER_LANGUAGE).select("lang", found["lang"].alias("found"), found["bits"].alias("bits"))
-    usual = judged.where("lang = found").groupBy("lang").agg(F.median("bits").alias("bits")).collect()
+    judged = docs.where("text is not null and lang is not null").select("lang", found.alias("found"))
+    # Costs are counted by thousandths of a bit: few rows, however many texts there are.
+    costs = judged.where("lang = found.lang").groupBy("lang", F.round("found.bits", 3).alias("bits")).count()
+    usual = costs.groupBy("lang").agg(F.percentile("bits", F.lit(0.5), F.col("count"))).collect()
     foreign = F.lit(True)
     for lang, bits in usual:
         foreign = F.when(found["lang"] == lang, found["bits"] > MOST_TIMES_USUAL * bits).otherwise(foreign)

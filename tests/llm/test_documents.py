@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from catchflow.llm import jobs
+from catchflow.llm import jobs, language
 from catchflow.llm.boosting import fit_trees
 from catchflow.llm.fingerprints import fingerprint, lexicon, likeness
 from catchflow.llm.language import LanguageModel, grams, language_of, learn_languages
@@ -65,6 +65,20 @@ def test_code_lengths_of_frozen_counts():
     assert model.text_bits(pa.array(["c"]))[0, 0] == pytest.approx(escape + 8)
 
 
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    # Made up: one text among thousands has the only words with a "q".
+    rows = [("zug um zug", "de")] * 5000 + [("qqqq", "de")]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, lang string")
+    for n in (0, 17):
+        model = learn_languages(docs.withColumn("doc_id", (F.col("doc_id") + n) % 5001))
+        assert int.from_bytes(b"qqqq") in model.codes[3]
+    # With few grams kept, rare ones still count by their last two bytes.
+    monkeypatch.setattr(language, "MOST_GRAMS", 8)
+    model = learn_languages(docs)
+    assert int.from_bytes(b"qqqq") not in model.codes[3] and int.from_bytes(b"qq") in model.codes[1]
+    assert np.isfinite(model.text_bits(pa.array(["zug", "qqqq", "x"]))).all()
+
+
 def test_held_out_languages(spark, data_root):
     found = jobs.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
