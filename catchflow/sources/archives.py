@@ -28,7 +28,8 @@ from catchflow.functions.stages import spread
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_CHUNK_BYTES = 64 << 20
+#: A worker holds a few times this much of what it unpacks.
+DEFAULT_CHUNK_BYTES = 4 << 20
 _BOM = b"\xef\xbb\xbf"
 # Records as the CSV tokenizer cuts them: a quote opens a quoted field only at
 # the field's beginning.
@@ -91,10 +92,12 @@ def _member_chunks(fh, chunk_bytes, head_records=None):
 
 
 def _open(blob):
-    import io
+    """The archive in an Arrow cell, read in place."""
     import zipfile
 
-    return zipfile.ZipFile(io.BytesIO(blob))
+    import pyarrow as pa
+
+    return zipfile.ZipFile(pa.BufferReader(blob.as_buffer()))
 
 
 def _list_members(batches):
@@ -102,7 +105,7 @@ def _list_members(batches):
 
     for batch in batches:
         ids, nos, names, chosen = [], [], [], []
-        for aid, blob in zip(batch.column("archive_id").to_pylist(), batch.column("content").to_pylist()):
+        for aid, blob in zip(batch.column("archive_id").to_pylist(), batch.column("content")):
             members = _open(blob).infolist()
             pick = _chosen(members)
             for i, member in enumerate(members, 1):
@@ -139,7 +142,7 @@ def _extract(batches, chunk_bytes, head_records, header_only, require_member, ke
         ids = batch.column("archive_id").to_pylist()
         blobs = batch.column("content")
         for row, aid in enumerate(ids):
-            zf = _open(blobs[row].as_py())
+            zf = _open(blobs[row])
             member = _chosen(zf.infolist())
             if member is None:
                 if require_member:

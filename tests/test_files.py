@@ -289,3 +289,25 @@ def test_rebuilding_one_year_leaves_other_years(spark, work_dir):
     assert monthly_rows(spark.read.parquet(f"{work_dir}/archive_year=2024"), drop=()) == [(2024, 5, 1.0, 1.0, 1)]
     assert monthly_rows(spark.read.parquet(f"{work_dir}/archive_year=2025"), drop=()) == before
     assert spark.read.parquet(f"{work_dir}/archive_year=2024").columns == ["year", "month", "rundvekt_tonn", "forstehandsverdi_nok", "rows"]
+
+
+def test_large_archives_are_unpacked_in_little_memory():
+    import io
+    import tracemalloc
+    import zipfile
+
+    import pyarrow as pa
+
+    from catchflow.sources.archives import DEFAULT_CHUNK_BYTES, _extract
+
+    # Made up: 40 MB of equal lines.
+    line, n = b"x" * 9999 + b"\n", 4000
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("lines.csv", b"head\n" + line * n)
+    batch = pa.RecordBatch.from_pydict({"archive_id": [1, 2], "content": [packed.getvalue()] * 2})
+    tracemalloc.start()
+    size = sum(len(body.as_py()) for out in _extract([batch], DEFAULT_CHUNK_BYTES, None, False, True, ()) for body in out["body"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size == 2 * n * len(line) and peak < 32 << 20
