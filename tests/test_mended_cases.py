@@ -47,6 +47,14 @@ def test_chunks_end_where_records_end(spark):
     assert plan.count("MapInArrow") == 1 and "Join" not in plan
 
 
+def test_exports_of_several_pieces_count_every_line(spark):
+    # Made up: long remarks, so that 900 lines fill more than one piece.
+    text = HEAD + f"0;2024-01-01;1;1;{'x' * 9999}\n" * 900
+    daily = spark.createDataFrame([(1, bytearray((HEAD + "0;2024-01-01;1;1;\n").encode()))], "file_id bigint, content binary")
+    found = transactions.exports_against_note_files(archive(spark, ("a.csv", text)), daily).collect()
+    assert [(r.export_rows, r.file_rows, r.rows_diff) for r in found] == [(900, 1, 899)]
+
+
 def test_first_of_two_members_with_one_name(spark):
     arch = archive(spark, ("a.csv", HEAD + "0;2024-01-01;1;1;\n"), ("a.csv", HEAD + "0;2024-01-01;2;2;\n"))
     assert [r.round_weight for r in inspect.scan_zipped_csv(arch).collect()] == ["1"]
